@@ -63,13 +63,13 @@ def product_tokens(c: str | Column) -> Column:
 def loose_iso_date(c: str | Column) -> Column:
     """'YYYY-M-D' with one- or two-digit month and day, a real date, or NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d"))
 
 
 def strict_iso_date(c: str | Column) -> Column:
     """Exactly 'YYYY-MM-DD' forming a real calendar date, or NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def integer_text(c: str | Column) -> Column:

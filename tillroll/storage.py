@@ -91,7 +91,7 @@ class Warehouse:
         """Whether an append with this key was ever committed."""
         for child in self._children(self.table_path(name)):
             m = _ADD.match(child)
-            if m and m.group(2) == key and self._committed(name, child):
+            if m and m.group(2).split(".try")[0] == key and self._committed(name, child):
                 return True
         return False
 
@@ -127,52 +127,49 @@ class Warehouse:
                 best = max(best, int(m.group(1)))
         return best
 
-    def append(self, name: str, df: DataFrame, key: str,
+    def append(self, name: str, parts: DataFrame | dict[str, DataFrame], key: str,
                partition_by: list[str] | None = None) -> bool:
-        """Append rows under an idempotency key; False if the key was done."""
+        """Append rows under an idempotency key; False if the key was done.
+
+        With named parts (for instance rows and the ledger of applied
+        requests) the parts become visible together.
+        """
         if self.has_append(name, key):
             return False
         snap = self._snapshot_number(name)
-        attempt = 0
         base = self.table_path(name)
-        while self._exists(f"{base}/add-{snap:06d}-{key}" + (f".try{attempt}" if attempt else "")):
+        attempt = 0
+        child = f"add-{snap:06d}-{key}"
+        # a leftover uncommitted folder of a failed attempt is left in place
+        while self._exists(f"{base}/{child}"):
             attempt += 1
-        # a leftover uncommitted folder from a failed attempt is left alone
-        child = f"add-{snap:06d}-{key}" + (f".try{attempt}" if attempt else "")
+            child = f"add-{snap:06d}-{key}.try{attempt}"
         path = f"{base}/{child}"
-        self._write(df, path, partition_by)
+        if isinstance(parts, DataFrame):
+            self._write(parts, path, partition_by)
+        else:
+            for part, df in parts.items():
+                self._write(df, f"{path}/{part}", partition_by)
         self._touch(f"{path}/{MARKER}")
         return True
 
     # -- reads -----------------------------------------------------------------
     def read(self, name: str, part: str | None = None,
              columns: list[str] | None = None) -> DataFrame | None:
+        """Current contents (of one named part), or None if never written."""
         dirs = self._live_dirs(name)
-        if not dirs:
+        paths = [f"{d}/{part}" if part else d for d in dirs]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
             return None
-        paths = []
-        for d in dirs:
-            if d.rsplit("/", 1)[-1].startswith("snap-") and part:
-                paths.append(f"{d}/{part}")
-            elif d.rsplit("/", 1)[-1].startswith("add-") and part:
-                # appends hold the row part only
-                if part == "rows":
-                    paths.append(d)
-            else:
-                paths.append(d)
-        df = self.spark.read.option("basePath", paths[0]).parquet(paths[0]) if len(paths) == 1 \
-            else self._read_many(paths)
+        frames = [self.spark.read.parquet(p) for p in paths]
+        df = frames[0]
+        for f in frames[1:]:
+            df = df.unionByName(f, allowMissingColumns=True)
         if columns:
             df = df.select(*columns)
         return df
 
-    def _read_many(self, paths: list[str]) -> DataFrame:
-        frames = [self.spark.read.parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
-
     # -- one writer at a time ----------------------------------------------------
     @contextlib.contextmanager
     def lock(self, name: str) -> Iterator[None]:
