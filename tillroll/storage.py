@@ -170,6 +170,16 @@ class Warehouse:
             df = df.select(*columns)
         return df
 
+    def read_append(self, name: str, key: str, part: str | None = None) -> DataFrame | None:
+        """The rows of the committed append with this key (any generation)."""
+        base = self.table_path(name)
+        for child in self._children(base):
+            m = _ADD.match(child)
+            if m and m.group(2).split(".try")[0] == key and self._committed(name, child):
+                path = f"{base}/{child}" + (f"/{part}" if part else "")
+                return self.spark.read.parquet(path) if self._exists(path) else None
+        return None
+
     # -- one writer at a time ----------------------------------------------------
     @contextlib.contextmanager
     def lock(self, name: str) -> Iterator[None]:
