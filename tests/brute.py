@@ -96,3 +96,36 @@ def apply_in_order(visits, payloads):
             deleted[pid] = len(gone)
     from collections import Counter
     return Counter((rec, p, r) for rec, p, r in live.values()), deleted
+
+
+def apply_patches(log, patches, classify):
+    """Sequential patch application.
+
+    log: list of dicts with id, dt, launched, gen_records, source_tables,
+    extra_columns_length_limit; patches: [(patch_id, received_at, text)];
+    classify(text) -> (status, sets_l, l, sets_g, g).  Returns
+    {patch_id: (launched, gen_records, extra_columns_length_limit, source_tables, dt)}.
+    """
+    versions = [dict(v, _order=(v["dt"], 0, v["id"])) for v in log]
+    out = {}
+    seen = set()
+    for pid, at, text in sorted(patches, key=lambda p: p[0]):
+        if pid in seen:
+            continue
+        seen.add(pid)
+        status, sl, lv, sg, gv = classify(text)
+        if status != "ok":
+            continue
+        cands = [v for v in versions if v["dt"] <= at]
+        if not cands:
+            continue
+        base = max(cands, key=lambda v: v["_order"])
+        new = dict(base)
+        new["launched"] = lv if sl else base["launched"]
+        new["gen_records"] = gv if sg else base["gen_records"]
+        new["dt"] = at
+        new["_order"] = (at, 1, pid)
+        versions.append(new)
+        out[pid] = (new["launched"], new["gen_records"], new["extra_columns_length_limit"],
+                    new["source_tables"], at)
+    return out
