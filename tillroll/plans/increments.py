@@ -82,7 +82,8 @@ def csv_append_job(wh, lines: DataFrame) -> DataFrame:
     key = "f" + fingerprint(loaded, "file_name")
     table_rows = rows.withColumn("payload_id", F.lit(None).cast("long")) \
         .withColumn("record_no", F.lit(None).cast("int")).select(*ROW_COLUMNS)
-    wh.append(VISITS, {ROWS: table_rows, "files": loaded}, key)
+    wh.append(VISITS, {ROWS: table_rows, "files": loaded,
+                       "lines": rows.select("file_name", "line_no", "id")}, key)
     wh.append("rejected_increments", status.filter(F.col("status") == REJECTED), key)
     return rows.drop("arrived_at")
 
