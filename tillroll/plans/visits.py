@@ -79,16 +79,27 @@ def match_visits(visits: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def first_deleters(visits: DataFrame, records: DataFrame) -> DataFrame:
     """For each visit as given, the first accepted delete payload that removes it."""
-    keys = _delete_keys(records).groupBy(*KEY).agg(F.min("payload_id").alias("payload_id"))
-    return visits.join(keys, KEY, "inner")
+    return mark_removals(visits, records).filter(F.col("removed_by").isNotNull()) \
+        .withColumnRenamed("removed_by", "payload_id")
+
+
+def mark_removals(visits: DataFrame, records: DataFrame) -> DataFrame:
+    """Visits with ``removed_by``: the first delete payload matching them, or NULL.
+
+    The delete keys are reduced to one row per five-field key before the
+    join, so the visits side is never multiplied; when that side is small,
+    adaptive execution broadcasts it and visits are not shuffled at all.
+    """
+    keys = _delete_keys(records).groupBy(*KEY).agg(F.min("payload_id").alias("removed_by"))
+    return visits.join(keys, KEY, "left")
 
 
 def delete_visits(visits: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(removed visits with the payload that removed them, visits kept)."""
-    records = visit_payload_records(payloads)
-    removed = first_deleters(visits.select("id", *KEY), records)
-    removed = removed.select("id", *KEY, "payload_id")
-    kept = visits.join(removed.select("id"), "id", "left_anti")
+    marked = mark_removals(visits, visit_payload_records(payloads))
+    removed = marked.filter(F.col("removed_by").isNotNull()) \
+        .select("id", *KEY, F.col("removed_by").alias("payload_id"))
+    kept = marked.filter(F.col("removed_by").isNull()).drop("removed_by")
     return removed, kept
 
 
@@ -115,15 +126,26 @@ class AppliedPayloads:
 def apply_visit_payloads(visits: DataFrame, payloads: DataFrame) -> AppliedPayloads:
     """Apply all accepted write and delete payloads in payload_id order."""
     classified = classify_payloads(distinct_payloads(payloads))
+    return apply_classified(visits, classified)
+
+
+def apply_classified(visits: DataFrame, classified: DataFrame) -> AppliedPayloads:
+    """``apply_visit_payloads`` on payloads already classified.
+
+    Visits keep any ``payload_id``/``record_no`` they carry (rows written by
+    earlier runs); rows present at the start otherwise get NULL.
+    """
     records = payload_records(classified)
-    start = max_id(visits)
-    written = written_rows(records, start)
+    written = written_rows(records, max_id(visits))
     deaths = _written_deaths(written, records)
     written = written.join(deaths, [*KEY, "payload_id"], "left")
-    originals = visits.select("id", *KEY)
-    removed = first_deleters(originals, records).select("id", F.col("payload_id"))
-    kept_orig = originals.join(removed.select("id"), "id", "left_anti") \
-        .withColumn("payload_id", F.lit(None).cast("long")).withColumn("record_no", F.lit(None).cast("int"))
+    originals = visits
+    for c, t in (("payload_id", "long"), ("record_no", "int")):
+        if c not in originals.columns:
+            originals = originals.withColumn(c, F.lit(None).cast(t))
+    marked = mark_removals(originals.select("id", *KEY, "payload_id", "record_no"), records)
+    removed = marked.filter(F.col("removed_by").isNotNull()).select("id", F.col("removed_by").alias("payload_id"))
+    kept_orig = marked.filter(F.col("removed_by").isNull()).drop("removed_by")
     kept_new = written.filter(F.col("removed_by").isNull()).select("id", *KEY, "payload_id", "record_no")
     surviving = kept_orig.unionByName(kept_new)
     status = classified.select("payload_id", "action", "status", "rows_in")
@@ -230,13 +252,12 @@ def delete_job(wh, payloads: DataFrame) -> DataFrame:
     """
     classified = classify_payloads(_new_payloads(wh, payloads, DELETE)).checkpoint(eager=True)
     ledger = classified.filter(F.col("status") == STATUS_OK).select("payload_id", "action")
-    records = payload_records(classified)
-    rows = current_visits(wh)
-    removed = first_deleters(rows.select("id", *KEY), records).select("id", *KEY, "payload_id") \
-        .checkpoint(eager=True)
+    marked = mark_removals(current_visits(wh), payload_records(classified))
+    removed = marked.filter(F.col("removed_by").isNotNull()) \
+        .select("id", *KEY, F.col("removed_by").alias("payload_id")).checkpoint(eager=True)
     if ledger.isEmpty():
         return removed
-    kept = rows.join(removed.select("id"), "id", "left_anti")
+    kept = marked.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
     key = "d" + fingerprint(ledger, "payload_id")
     wh.publish(VISITS, {ROWS: kept, APPLIED: applied_ledger(wh).unionByName(ledger)})
     _report_rejected(wh, classified, key)
@@ -245,21 +266,16 @@ def delete_job(wh, payloads: DataFrame) -> DataFrame:
 
 def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
     """Apply every new accepted payload in order and publish the resulting table."""
-    fresh = _new_payloads(wh, payloads, None)
+    classified = classify_payloads(_new_payloads(wh, payloads, None)).checkpoint(eager=True)
     rows = current_visits(wh)
-    applied = apply_visit_payloads(rows.select("id", *KEY), fresh)
-    ledger = applied.status.filter(F.col("status") == STATUS_OK).select("payload_id", "action") \
-        .checkpoint(eager=True)
+    applied = apply_classified(rows, classified)
+    ledger = classified.filter(F.col("status") == STATUS_OK).select("payload_id", "action")
     if ledger.isEmpty():
         return AppliedPayloads(rows, applied.written, applied.removed, applied.status)
-    # rows of earlier writes keep their payload_id and record_no
-    origin = rows.select("id", F.col("payload_id").alias("_p"), F.col("record_no").alias("_r"))
-    survived = applied.visits.join(origin, "id", "left").select(
-        "id", *KEY, F.coalesce("payload_id", "_p").alias("payload_id"),
-        F.coalesce("record_no", "_r").alias("record_no"))
     key = "a" + fingerprint(ledger, "payload_id")
-    wh.publish(VISITS, {ROWS: survived, APPLIED: applied_ledger(wh).unionByName(ledger)})
-    _report_rejected(wh, applied.status, key)
+    wh.publish(VISITS, {ROWS: applied.visits.select(*ROW_COLUMNS),
+                        APPLIED: applied_ledger(wh).unionByName(ledger)})
+    _report_rejected(wh, classified, key)
     return AppliedPayloads(current_visits(wh), applied.written, applied.removed, applied.status)
 
 
