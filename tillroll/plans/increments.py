@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import integer_text, number_text, strict_iso_date
@@ -28,38 +28,48 @@ _PARSERS = [integer_text, strict_iso_date, number_text, integer_text, integer_te
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after the header) with typed fields and a ``bad`` flag."""
+    """Every line with typed fields and a ``bad`` flag (the header is never bad).
+
+    The split is evaluated once per line: its fields are read with ``get``
+    inside one projection, which Spark computes without re-splitting.
+    """
     text = F.regexp_replace("line", "\r$", "")
-    data = lines.filter(F.col("line_no") > 1).withColumn("_f", F.split(text, ",", -1))
-    raw = [F.when(F.get("_f", i) != "", F.get("_f", i)) for i in range(5)]
+    f = F.split(text, ",", -1)
+    raw = [F.when(F.get(f, i) != "", F.get(f, i)) for i in range(5)]
     typed = [p(r) for p, r in zip(_PARSERS, raw)]
-    bad = F.size("_f") != 5
+    bad = F.size(f) != 5
     for r, t in zip(raw, typed):
         bad = bad | (r.isNotNull() & t.isNull())
-    out = data.select("file_name", "arrived_at", "line_no", *[t.alias(f) for t, f in zip(typed, VISIT_FIELDS)],
-                      bad.alias("bad"))
-    return out
+    data = F.col("line_no") > 1
+    return lines.select("file_name", "arrived_at", "line_no",
+                        *[F.when(data, t).alias(n) for t, n in zip(typed, VISIT_FIELDS)],
+                        (data & bad).alias("bad"))
 
 
 def file_status(lines: DataFrame) -> DataFrame:
-    """Per (file_name, arrived_at): loaded, rejected or repeat, data lines, first bad line."""
+    """Per (file_name, arrived_at): loaded, rejected or repeat, data lines, first bad line.
+
+    One aggregation over the parsed lines gives each arrival's line count
+    and first bad line; the earliest arrival of a name comes from a window
+    over those per-arrival rows, which are few per name.
+    """
     parsed = parse_lines(lines)
-    per_file = lines.groupBy("file_name", "arrived_at").agg(
-        F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines"))
-    bad = parsed.filter("bad").groupBy("file_name", "arrived_at").agg(F.min("line_no").alias("bad_line"))
-    first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("_first"))
-    j = per_file.join(bad, ["file_name", "arrived_at"], "left").join(first, "file_name")
-    status = (F.when(F.col("arrived_at") > F.col("_first"), REPEAT)
+    per_file = parsed.groupBy("file_name", "arrived_at").agg(
+        F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines"),
+        F.min(F.when(F.col("bad"), F.col("line_no"))).alias("bad_line"))
+    first = F.min("arrived_at").over(Window.partitionBy("file_name"))
+    status = (F.when(F.col("arrived_at") > first, REPEAT)
               .when(F.col("bad_line").isNotNull(), REJECTED).otherwise(LOADED))
-    return j.select("file_name", "arrived_at", status.alias("status"),
-                    F.col("data_lines").cast("long").alias("data_lines"),
-                    F.when(status == REJECTED, F.col("bad_line")).cast("int").alias("bad_line"))
+    return per_file.select("file_name", "arrived_at", status.alias("status"),
+                           F.col("data_lines").cast("long").alias("data_lines"),
+                           F.when(status == REJECTED, F.col("bad_line")).cast("int").alias("bad_line"))
 
 
 def loadable_rows(lines: DataFrame, status: DataFrame, start_id: int) -> DataFrame:
     """Typed data lines of loaded files, with new ids above ``start_id``."""
     ok = status.filter(F.col("status") == LOADED).select("file_name", "arrived_at")
-    rows = parse_lines(lines).join(ok, ["file_name", "arrived_at"], "left_semi").drop("bad")
+    rows = parse_lines(lines).filter(F.col("line_no") > 1) \
+        .join(ok, ["file_name", "arrived_at"], "left_semi").drop("bad")
     numbered = assign_ids(rows, ["arrived_at", "file_name", "line_no"], start_id)
     return numbered.select("file_name", "arrived_at", "line_no", "id", *VISIT_FIELDS)
 
