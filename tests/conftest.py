@@ -13,6 +13,7 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("tillroll-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", scratch + "/checkpoints")
                .config("spark.driver.memory", "6g"))
     for k, v in DEFAULT_CONF.items():

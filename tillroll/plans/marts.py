@@ -113,9 +113,17 @@ MART_COLUMNS = ["shop_id", "product_name", "revizion_date", "total_count", "tota
 
 
 def build_dm_revizion(product: DataFrame, deliv: DataFrame) -> MartResult:
-    """Stock mart exactly as the warehouse defines it, plus rejected names."""
+    """Stock mart exactly as the warehouse defines it, plus rejected names.
+
+    One aggregation straight over the pairs: partial sums are formed in the
+    join's stage and only they are shuffled to the (shop, name, date) groups.
+    """
     kept, rejected = split_long_names(product)
-    mart = _stock_groups(_per_take(kept, deliv)).select(*MART_COLUMNS)
+    pairs = prior_deliveries(kept, deliv)
+    mart = pairs.groupBy("shop_id", "product_name", "revizion_date").agg(
+        F.sum("count").alias("total_count"),
+        round_half_even_long(F.sum(exact_money("price_sale_out") * F.col("count"))).alias("total_value"),
+        round_half_even_long(exact_money(F.max("price_sale_in"))).alias("nearest_price"))
     return MartResult(mart, rejected)
 
 
