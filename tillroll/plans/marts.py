@@ -342,7 +342,8 @@ def dm_month_profit_corrected(product: DataFrame, deliv: DataFrame) -> DataFrame
 def _publish_mart(spark, root: str, name: str, result: MartResult, warehouse: str | None):
     from tillroll.plans.common import job_warehouse
     wh = job_warehouse(spark, warehouse)
-    wh.publish(name, result.mart)
+    # name/date order inside files keeps row-group statistics narrow for lookups
+    wh.publish(name, result.mart.sortWithinPartitions(*result.mart.columns[1:3]))
     wh.publish(name + "_rejected", result.rejected)
     return wh.read(name)
 
