@@ -12,8 +12,9 @@ The ordered application is computed without replaying payloads one by one:
   it, i.e. the minimum matching delete id -- a pre-aggregation of the delete
   records per five-field key;
 * a written visit with payload id p is removed by the first matching delete
-  q > p -- found with a window over the (key, payload) events of one key,
-  whose size is bounded by the number of payloads naming that exact record.
+  q > p -- found over the (key, payload) events split into payload-id
+  buckets, so a record named by a large share of all payloads is spread over
+  many tasks (``first_following``).
 
 New ids come from ``assign_ids``: dense, above the current maximum, and
 increasing with (payload_id, record_no).
@@ -23,16 +24,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ids import assign_ids, max_id
+from tillroll.operators.windows import first_following
 from tillroll.schemas import VISIT_FIELDS
 from tillroll.sources.payloads import STATUS_OK, classify_payloads, payload_records
 
 WRITE = "write"
 DELETE = "delete"
 KEY = VISIT_FIELDS
+# Width, in payload ids, of the buckets that split one record's payload events;
+# a (record, bucket) frame holds at most this many events.
+PAYLOAD_BUCKET = 4096
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -107,10 +112,10 @@ def _written_deaths(written: DataFrame, records: DataFrame) -> DataFrame:
     """For written rows (key, payload p): the first matching delete q > p, if any."""
     w_ev = _complete(written).select(*KEY, "payload_id").distinct().withColumn("_w", F.lit(True))
     d_ev = _delete_keys(records).withColumn("_w", F.lit(False))
-    ev = w_ev.unionByName(d_ev)
-    after = Window.partitionBy(*KEY).orderBy("payload_id").rowsBetween(1, Window.unboundedFollowing)
-    q = F.first(F.when(~F.col("_w"), F.col("payload_id")), ignorenulls=True).over(after)
-    return ev.withColumn("removed_by", q).filter(F.col("_w")).select(*KEY, "payload_id", "removed_by")
+    ev = w_ev.unionByName(d_ev).withColumn("_q", F.when(~F.col("_w"), F.col("payload_id")))
+    bucket = F.floor(F.col("payload_id") / F.lit(PAYLOAD_BUCKET)).cast("long")
+    return first_following(ev, list(KEY), ["payload_id"], bucket, "_q", "removed_by") \
+        .filter(F.col("_w")).select(*KEY, "payload_id", "removed_by")
 
 
 @dataclass
