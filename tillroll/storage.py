@@ -162,7 +162,14 @@ class Warehouse:
         paths = [p for p in paths if self._exists(p)]
         if not paths:
             return None
-        frames = [self.spark.read.parquet(p) for p in paths]
+        # generations without partition folders are read by one scan, however
+        # many appends there are (Spark lists them in parallel and merges their
+        # schemas); a partitioned generation needs its own base path
+        flat = [p for p in paths if not any("=" in c for c in self._children(p))]
+        frames = [self.spark.read.parquet(p) for p in paths if p not in flat]
+        if flat:
+            reader = self.spark.read.option("mergeSchema", "true") if len(flat) > 1 else self.spark.read
+            frames.insert(0, reader.parquet(*flat))
         df = frames[0]
         for f in frames[1:]:
             df = df.unionByName(f, allowMissingColumns=True)
