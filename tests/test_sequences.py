@@ -1,6 +1,6 @@
 import random
 
-from tillroll.operators.sequences import previous_smaller, resolve_chain
+from tillroll.operators.sequences import previous_smaller, resolve_chain, resolve_chains
 
 
 def test_previous_smaller_matches_scan(spark):
@@ -19,3 +19,28 @@ def test_resolve_chain(spark):
     df = spark.createDataFrame(rows, "n long, p long, h boolean, v long")
     got = {r.n: r.val for r in resolve_chain(df, "n", "p", "h", "v", "val").collect()}
     assert got == {1: 10, 2: 10, 3: 30, 4: 30, 5: 30, 6: None, 7: 30}
+
+
+def test_resolve_chains_matches_walk(spark):
+    rnd = random.Random(5)
+    rows = []
+    for n in range(1, 120):
+        parent = rnd.randint(0, n - 1) if n > 1 and rnd.random() < 0.95 else None
+        if rnd.random() < 0.03:
+            parent = 999  # a parent that does not exist
+        ha, hb = rnd.random() < 0.2, rnd.random() < 0.1
+        # a value may be set to NULL, which still stops the search
+        rows.append((n, parent, ha, rnd.randint(0, 9), hb, None if rnd.random() < 0.3 else n))
+    by_node = {r[0]: r for r in rows}
+
+    def walk(n, has_i, val_i):
+        while n in by_node:
+            r = by_node[n]
+            if r[has_i]:
+                return r[val_i]
+            n = r[1]
+        return None
+
+    df = spark.createDataFrame(rows, "n long, p long, ha boolean, a long, hb boolean, b long")
+    got = {r.n: (r.x, r.y) for r in resolve_chains(df, "n", "p", {"x": ("ha", "a"), "y": ("hb", "b")}).collect()}
+    assert got == {n: (walk(n, 2, 3), walk(n, 4, 5)) for n in by_node}

@@ -8,10 +8,11 @@ itself shifted by 2^L).  Each element then walks back greedily, level by
 level from the top, skipping blocks whose minimum is not below its value --
 binary lifting, one join per level.
 
-``resolve_chain``: values inherited along parent pointers (a node without its
-own value takes its nearest ancestor's), computed by pointer jumping: every
-round each unresolved node looks at its pointer's state and either takes the
-value or jumps to the pointer's pointer, halving the remaining distance.
+``resolve_chains``: values inherited along parent pointers (a node without
+its own value takes its nearest ancestor's), computed by pointer jumping:
+every round each unresolved node combines its path with its pointer's and
+jumps to the pointer's pointer, doubling the path it covers.  Several values
+resolve in the same rounds.
 
 Both cut lineage with ``checkpoint`` after every round.
 """
@@ -65,25 +66,48 @@ def resolve_chain(nodes: DataFrame, node: str, parent: str, has_value: str, valu
 
     Nodes whose chain ends at a missing parent resolve to NULL.
     """
+    return resolve_chains(nodes, node, parent, {out: (has_value, value)}, max_rounds)
+
+
+def resolve_chains(nodes: DataFrame, node: str, parent: str, values: dict[str, tuple[str, str]],
+                   max_rounds: int = 64) -> DataFrame:
+    """(node, out...): for each ``out -> (has_value, value)``, the node's own
+    value when ``has_value``, else that of its nearest ancestor that has one.
+
+    All values resolve in the same rounds.  Each node keeps a pointer and, per
+    value, whether the path from the node up to (not including) the pointer
+    holds it and which value it found first; a round joins every node to its
+    pointer's state, extends the path by the pointer's path and doubles its
+    length.  A node stops jumping once every value is found.  Chains ending
+    at a missing parent leave unfound values NULL.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    state = nodes.select(F.col(node).alias("_n"),
-                         F.when(F.col(has_value), F.lit(None)).otherwise(F.col(parent)).alias("_ptr"),
-                         F.when(F.col(has_value), F.col(value)).alias("_val")).checkpoint(eager=True)
+    outs = list(values)
+    found = [f"_f{i}" for i in range(len(outs))]
+    vals = [f"_v{i}" for i in range(len(outs))]
+    all_found = None
+    for f in found:
+        all_found = F.col(f) if all_found is None else all_found & F.col(f)
+    cols = [F.col(node).alias("_n"), F.col(parent).alias("_ptr")]
+    for (has, val), f, v in zip(values.values(), found, vals):
+        cols += [F.coalesce(F.col(has), F.lit(False)).alias(f), F.when(F.col(has), F.col(val)).alias(v)]
+    state = nodes.select(*cols)
+    state = state.withColumn("_ptr", F.when(~all_found, F.col("_ptr"))).checkpoint(eager=True)
     for _ in range(max_rounds):
         if state.filter(F.col("_ptr").isNotNull()).isEmpty():
             break
-        b = state.select(F.col("_n").alias("_bn"), F.col("_ptr").alias("_bptr"), F.col("_val").alias("_bval"),
-                         F.lit(True).alias("_bseen"))
+        b = state.select(F.col("_n").alias("_bn"), F.col("_ptr").alias("_bptr"),
+                         *[F.col(c).alias("_b" + c) for c in found + vals], F.lit(True).alias("_bseen"))
         j = state.join(b, state["_ptr"] == b["_bn"], "left")
-        done = F.col("_ptr").isNull()
-        missing = F.col("_bseen").isNull()
-        state = j.select(
-            "_n",
-            F.when(done | missing, F.lit(None)).when(F.col("_bptr").isNull(), F.lit(None))
-            .otherwise(F.col("_bptr")).alias("_ptr"),
-            F.when(done, F.col("_val")).when(missing, F.lit(None)).when(F.col("_bptr").isNull(), F.col("_bval"))
-            .otherwise(F.col("_val")).alias("_val")).checkpoint(eager=True)
+        moving = F.col("_ptr").isNotNull() & F.col("_bseen").isNotNull()
+        nxt = [F.col("_n")]
+        for f, v in zip(found, vals):
+            take = ~F.col(f) & moving
+            nxt += [F.when(take, F.col("_b" + f)).otherwise(F.col(f)).alias(f),
+                    F.when(take, F.col("_b" + v)).otherwise(F.col(v)).alias(v)]
+        state = j.select(*nxt, F.when(moving, F.col("_bptr")).alias("_ptr"))
+        state = state.withColumn("_ptr", F.when(~all_found, F.col("_ptr"))).checkpoint(eager=True)
     else:
         raise RuntimeError("chain resolution did not converge")
-    return state.select(F.col("_n").alias(node), F.col("_val").alias(out))
+    return state.select(F.col("_n").alias(node), *[F.col(v).alias(o) for v, o in zip(vals, outs)])
