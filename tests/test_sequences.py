@@ -1,13 +1,16 @@
 import random
 
+import pytest
+
 from tillroll.operators.sequences import previous_smaller, resolve_chain, resolve_chains
 
 
-def test_previous_smaller_matches_scan(spark):
-    rnd = random.Random(3)
-    vals = [rnd.randint(0, 30) for _ in range(77)]
+@pytest.mark.parametrize("size,radix", [(77, 8), (77, 2), (64, 8), (65, 4), (1, 8), (200, 3)])
+def test_previous_smaller_matches_scan(spark, size, radix):
+    rnd = random.Random(size * 10 + radix)
+    vals = [rnd.randint(0, 30) for _ in range(size)]
     df = spark.createDataFrame([(i, i * 10, v) for i, v in enumerate(vals)], "k long, o long, v long")
-    got = {r.k: r.previous for r in previous_smaller(df, ["o"], "v", "k").collect()}
+    got = {r.k: r.previous for r in previous_smaller(df, ["o"], "v", "k", radix=radix).collect()}
     for i, v in enumerate(vals):
         want = next((j for j in range(i - 1, -1, -1) if vals[j] < v), None)
         assert got[i] == want

@@ -2,11 +2,12 @@
 
 ``previous_smaller``: for every element of an ordered sequence, the nearest
 earlier element with a smaller value.  Elements get dense positions
-(``assign_ids``); a doubling table holds, for each level L, the minimum over
-the 2^L positions ending at each position (built by joining a level with
-itself shifted by 2^L).  Each element then walks back greedily, level by
-level from the top, skipping blocks whose minimum is not below its value --
-binary lifting, one join per level.
+(``assign_ids``); a table holds, for each level L, the minimum over the
+r^L positions ending at each position (r, the radix, is 8 by default; each
+level is built from the one below in one aggregation).  Each element then
+walks back greedily, level by level from the top, skipping blocks whose
+minimum is not below its value -- lifting with up to r - 1 blocks skipped
+per round, so about 2 log_r n rounds in all.
 
 ``resolve_chains``: values inherited along parent pointers (a node without
 its own value takes its nearest ancestor's), computed by pointer jumping:
@@ -29,32 +30,50 @@ from tillroll.session import ensure_checkpoint_dir
 
 
 def previous_smaller(df: DataFrame, order: list[str | Column], value: str, ident: str,
-                     out: str = "previous") -> DataFrame:
+                     out: str = "previous", radix: int = 8) -> DataFrame:
     """Add ``out``: the ``ident`` of the nearest earlier element with a smaller ``value``.
 
     ``order`` must order the elements uniquely; ``value`` is a long.  NULL
     when no earlier element is smaller.
+
+    Level L of the table holds, at each position, the minimum of the
+    ``radix``^L positions ending there; level L + 1 is one aggregation over
+    ``radix`` shifted copies of level L.  The walk back then skips, per
+    level from the top, up to ``radix`` - 1 whole blocks in one round (one
+    join and one aggregation per query element).  A larger radix means
+    fewer rounds and ``radix`` times more rows in each.
     """
+    if radix < 2:
+        raise ValueError("radix must be at least 2")
     ensure_checkpoint_dir(df.sparkSession)
     seq = assign_ids(df, order, 0, "_pos")
     n = seq.count()
     if n == 0:
         return seq.drop("_pos").withColumn(out, F.lit(None).cast(seq.schema[ident].dataType))
-    top = int(math.floor(math.log2(n)))
+    top = 0
+    while radix ** (top + 1) <= n:
+        top += 1
     level = seq.select("_pos", F.col(value).alias("_min")).checkpoint(eager=True)
     levels = [level]
     for lv in range(top):
-        shifted = level.select((F.col("_pos") + F.lit(1 << lv)).alias("_pos"), F.col("_min").alias("_m2"))
-        level = level.join(shifted, "_pos", "left") \
-            .select("_pos", F.least("_min", "_m2").alias("_min")).checkpoint(eager=True)
+        step = radix ** lv
+        copies = level.select("_pos", "_min", F.explode(F.sequence(F.lit(0), F.lit(radix - 1))).alias("_j")) \
+            .select((F.col("_pos") + F.col("_j") * F.lit(step)).alias("_pos"), "_min") \
+            .filter(F.col("_pos") <= F.lit(n))
+        level = copies.groupBy("_pos").agg(F.min("_min").alias("_min")).checkpoint(eager=True)
         levels.append(level)
     q = seq.select(F.col("_pos").alias("_q"), F.col(value).alias("_v"), (F.col("_pos") - 1).alias("_cur"))
     for lv in range(top, -1, -1):
-        t = levels[lv].select(F.col("_pos").alias("_cur"), "_min")
-        j = q.join(t, "_cur", "left")
-        skip = (F.col("_cur") >= 1) & (F.col("_min") >= F.col("_v"))
-        q = j.select("_q", "_v", F.when(skip, F.greatest(F.col("_cur") - F.lit(1 << lv), F.lit(0)))
-                     .otherwise(F.col("_cur")).alias("_cur")).checkpoint(eager=True)
+        step = radix ** lv
+        tries = q.select("_q", "_v", "_cur", F.explode(F.sequence(F.lit(0), F.lit(radix - 2))).alias("_j")) \
+            .withColumn("_end", F.col("_cur") - F.col("_j") * F.lit(step))
+        t = levels[lv].select(F.col("_pos").alias("_end"), "_min")
+        j = tries.join(t, "_end", "left")
+        blocked = (F.col("_end") < 1) | F.col("_min").isNull() | (F.col("_min") < F.col("_v"))
+        skipped = F.coalesce(F.min(F.when(blocked, F.col("_j"))), F.lit(radix - 1))
+        q = j.groupBy("_q", "_v", "_cur").agg(skipped.alias("_c")) \
+            .select("_q", "_v", F.greatest(F.col("_cur") - F.col("_c") * F.lit(step), F.lit(0)).alias("_cur")) \
+            .checkpoint(eager=True)
     names = seq.select(F.col("_pos").alias("_cur"), F.col(ident).alias(out))
     found = q.filter(F.col("_cur") >= 1).join(names, "_cur", "inner").select("_q", out)
     return seq.join(found, seq["_pos"] == found["_q"], "left").drop("_pos", "_q")
