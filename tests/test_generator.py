@@ -90,3 +90,14 @@ def test_generate_run(spark, warehouse_root):
     off = spark.createDataFrame([(2, False, "a", "b", "c", "d", st, 3, 2, dt.datetime(2024, 2, 1))],
                                 schemas.DAY_GEN_VISITS_CONFIG)
     assert G.generate_job(wh, tables, log.unionByName(off), D, "run-b", 3).count() == 0
+
+
+def test_pool_fill_status_counts_checked_days(spark):
+    day = dt.date(2025, 3, 1)
+    rows = [(1, day), (2, day), (3, day + dt.timedelta(days=1)), (4, None)]
+    pool = spark.createDataFrame(rows, "id long, date date")
+    got = {r.day: (r.pool_rows, r.refill)
+           for r in G.pool_fill_status(pool, [day, day + dt.timedelta(days=1), day - dt.timedelta(days=1)]).collect()}
+    assert got == {day: (2, False), day + dt.timedelta(days=1): (1, False), day - dt.timedelta(days=1): (0, True)}
+    assert not G.needs_refill(pool, day)
+    assert G.needs_refill(pool, day - dt.timedelta(days=1))

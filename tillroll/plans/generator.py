@@ -169,6 +169,26 @@ def live_pool(wh) -> DataFrame | None:
     return rows.join(drawn.select(F.col("pool_id").alias("id")), "id", "left_anti")
 
 
+def pool_fill_status(pool: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """(day, pool_rows, refill) for each checked day: live pool rows dated
+    that day, and whether a run on that day must refill the pool (none left).
+
+    The filter on ``date`` prunes the date-partitioned pool to the checked
+    days before the count; the list of days is the job's parameter.
+    """
+    spark = pool.sparkSession
+    checked = spark.createDataFrame([(d,) for d in days], "day date")
+    counts = pool.filter(F.col("date").isin(list(days))).groupBy(F.col("date").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("pool_rows"))
+    rows = F.coalesce(F.col("pool_rows"), F.lit(0)).cast("long")
+    return checked.join(counts, "day", "left").select("day", rows.alias("pool_rows"), (rows == 0).alias("refill"))
+
+
+def needs_refill(pool: DataFrame, day: _dt.date) -> bool:
+    """The refill check of a run: no live pool row is dated ``day``."""
+    return pool.filter(F.col("date") == F.lit(day)).isEmpty()
+
+
 def reset_pool(wh, entries: list[Entry]) -> None:
     """Start an empty pool with the columns the config implies."""
     schema = ", ".join(f"{n} {t}" for n, t in pool_schema(entries))
@@ -224,7 +244,7 @@ def generate_job(wh, tables: dict[str, DataFrame], log: DataFrame, day: _dt.date
     if rows is None or set(rows.columns) != set(wanted):
         reset_pool(wh, entries)
     pool = live_pool(wh)
-    if pool.filter(F.col("date") == F.lit(day)).isEmpty():
+    if needs_refill(pool, day):
         fill = build_pool(tables, entries, int(cfg["extra_columns_length_limit"]), day, seed,
                           first_id=max_id(wh.read(POOL, ROWS)))
         fill_pool(wh, fill, f"fill-{day.isoformat()}-{run_id}")
@@ -284,6 +304,18 @@ def run_draw_visits(spark, root: str) -> DataFrame:
     return draw_job(wh, DRAW_N, SEED, RUN_ID)
 
 
+def run_pool_fill_status(spark, root: str) -> DataFrame:
+    """Fill the pool for the pool day, draw one batch from it, and report the
+    live rows left on that day and the next (which must be refilled)."""
+    from tillroll.plans.common import job_warehouse
+    wh = job_warehouse(spark)
+    entries = _default_entries()
+    reset_pool(wh, entries)
+    fill_pool(wh, build_pool(_tables(spark, root), entries, SAMPLE_LIMIT, POOL_DAY, SEED), "fill-initial")
+    draw_job(wh, DRAW_N, SEED, RUN_ID)
+    return pool_fill_status(live_pool(wh), [POOL_DAY, POOL_DAY + _dt.timedelta(days=1)])
+
+
 def run_generate_visits(spark, root: str) -> DataFrame:
     from tillroll.plans.common import job_warehouse, source
     from tillroll.plans.visits import init_visits
