@@ -307,26 +307,31 @@ def dm_month_profit_corrected(product: DataFrame, deliv: DataFrame) -> DataFrame
         F.sum("count").alias("count"), F.max("price_sale_out").alias("price"))
     nxt = next_in_group(revisions, list(ITEM_KEYS), ["revizion_date"], _month_index("revizion_date"),
                         {"next_date": "revizion_date", "next_count": "count"})
-    closed = nxt.filter(F.col("next_date").isNotNull())
-    spans = closed.select(
+    # each revision once, per month of its interval; an open revision keeps
+    # one row with no month, so it joins no delivery but stays in the mart
+    months = F.when(F.col("next_date").isNotNull(),
+                    F.sequence(month_start("revizion_date"), month_start(F.date_sub("next_date", 1)),
+                               F.expr("interval 1 month")))
+    spans = nxt.select(
         F.col("shop_id").alias("s_shop"), F.col("product_name").alias("s_name"),
         F.col("revizion_date").alias("s_rev"), F.col("next_date").alias("s_next"),
-        F.explode(F.sequence(month_start("revizion_date"), month_start(F.date_sub("next_date", 1)),
-                             F.expr("interval 1 month"))).alias("s_month"))
+        "count", "next_count", "price", F.explode_outer(months).alias("s_month"))
     items = kept.select(F.col("id").alias("i_id"), F.col("shop_id").alias("i_shop"),
                         F.col("product_name").alias("i_name"))
     d = deliv.select("product_id", "shop_id", "delivery_day", F.col("count").alias("dcount"))
     owned = d.join(items, (d["product_id"] == items["i_id"]) & (d["shop_id"] == items["i_shop"]))
     owned = owned.select("i_shop", "i_name", "delivery_day", "dcount",
                          month_start("delivery_day").alias("d_month"))
-    hits = owned.join(spans, (owned["i_shop"] == spans["s_shop"]) & (owned["i_name"] == spans["s_name"])
+    hits = spans.join(owned, (owned["i_shop"] == spans["s_shop"]) & (owned["i_name"] == spans["s_name"])
                       & (owned["d_month"] == spans["s_month"])
-                      & (owned["delivery_day"] >= spans["s_rev"]) & (owned["delivery_day"] < spans["s_next"]))
-    delivered = hits.groupBy("s_shop", "s_name", "s_rev").agg(
-        F.sum(F.coalesce("dcount", F.lit(0))).alias("delivered"))
-    r = nxt.join(delivered, (nxt["shop_id"] == delivered["s_shop"])
-                 & (nxt["product_name"] == delivered["s_name"])
-                 & (nxt["revizion_date"] == delivered["s_rev"]), "left")
+                      & (owned["delivery_day"] >= spans["s_rev"]) & (owned["delivery_day"] < spans["s_next"]),
+                      "left")
+    # count, next date, next count and price depend on the revision alone
+    r = hits.groupBy(F.col("s_shop").alias("shop_id"), F.col("s_name").alias("product_name"),
+                     F.col("s_rev").alias("revizion_date")).agg(
+        F.sum(F.coalesce("dcount", F.lit(0))).alias("delivered"),
+        F.max("count").alias("count"), F.max("next_count").alias("next_count"),
+        F.max("price").alias("price"), F.max("s_next").alias("next_date"))
     closed_flag = F.col("next_date").isNotNull()
     change = F.col("count") + F.coalesce("delivered", F.lit(0)) - F.col("next_count")
     profit = F.when(closed_flag, change.cast("decimal(20,0)") * exact_money("price"))
