@@ -1,4 +1,8 @@
 import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tillroll.plans import marts
@@ -110,3 +114,15 @@ def test_unmatched_and_without_delivery(spark):
                   (6, D(2023, 1, 1)): "other_shop"}
     wd = sorted(r.id for r in marts.revisions_without_delivery(p, d).collect())
     assert wd == [3, 6, 7]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_month_profit_sums_match_pairwise_profit(spark, data_dir, folder):
+    from tillroll.plans.common import source
+    root = os.path.join(data_dir, folder)
+    p, d = source(spark, root, "product"), source(spark, root, "product_deliv")
+    kept, _ = marts.split_long_names(p)
+    pairs = marts.interval_deliveries(kept, d, marts.ITEM_KEYS)
+    pairwise = pairs.groupBy("shop_id", "product_name", "revizion_month").agg(F.sum("_profit_exact").alias("_s")) \
+        .select("shop_id", "product_name", "revizion_month", *marts._status_columns(F.col("_s")))
+    assert _profit(marts.build_month_profit(p, d, marts.ITEM_KEYS).mart) == _profit(pairwise)

@@ -267,7 +267,9 @@ def build_month_profit(product: DataFrame, deliv: DataFrame,
     window never finds a next stock-take: every joined row scores -1, so
     every month sums below zero and becomes -1 / "No information".  That
     outcome is known without the interval join, so the plan skips it and
-    only groups the stock-takes.
+    only groups the stock-takes.  Otherwise the interval join meets
+    deliveries already reduced to one row per (product id, shop, day), and
+    sums the same per-row profit as ``interval_deliveries`` would pair by pair.
     """
     kept, rejected = split_long_names(product)
     if "id" in revision_keys:
@@ -275,13 +277,38 @@ def build_month_profit(product: DataFrame, deliv: DataFrame,
                            month_start("revizion_date").alias("revizion_month")).distinct() \
             .select("shop_id", "product_name", "revizion_month", *_status_columns(F.lit(-1)))
         return MartResult(mart, rejected)
-    pairs = interval_deliveries(kept, deliv, revision_keys)
-    total = F.sum("_profit_exact")
-    mart = pairs.groupBy("shop_id", "product_name", "revizion_month").agg(total.alias("_s")) \
+    total = F.sum(_interval_profit())
+    p = _with_next(kept, revision_keys)
+    d = _delivery_days(deliv)
+    cond = ((p["id"] == d["d_product_id"]) & (p["shop_id"] == d["d_shop_id"])
+            & d["delivery_day"].between(p["revizion_date"], p["next_revizion_date"]))
+    j = p.join(d, cond, "left")
+    mart = j.groupBy("shop_id", "product_name", month_start("revizion_date").alias("revizion_month")) \
+        .agg(total.alias("_s")) \
         .select("shop_id", "product_name", "revizion_month", *_status_columns(F.col("_s")))
     return MartResult(mart, rejected)
 
 
+def _delivery_days(deliv: DataFrame) -> DataFrame:
+    """Deliveries reduced to one row per (product id, shop, day): how many
+    rows and how much they delivered.  Copies of a delivery collapse in the
+    map-side partial aggregation, before any shuffle."""
+    return deliv.groupBy(F.col("product_id").alias("d_product_id"), F.col("shop_id").alias("d_shop_id"),
+                         "delivery_day").agg(F.count(F.lit(1)).alias("d_rows"),
+                                             F.sum(F.coalesce("count", F.lit(0))).alias("d_sum"))
+
+
+def _interval_profit() -> Column:
+    """Exact profit of one stock-take joined to one delivery day: the sum of
+    the warehouse's per-row profit over that day's delivery rows (one row
+    with nothing delivered when no delivery joined)."""
+    rows = F.coalesce(F.col("d_rows"), F.lit(1))
+    delivered = F.coalesce(F.col("d_sum"), F.lit(0))
+    change = rows * (F.col("count") - F.col("next_revizion_count")) + delivered
+    return (F.when(F.col("next_revizion_count").isNull(), (-rows).cast("decimal(38,6)"))
+            .otherwise(change.cast("decimal(20,0)") * exact_money("price_sale_out")))
+
+
 def dm_month_profit(product: DataFrame, deliv: DataFrame) -> DataFrame:
     """Monthly profit mart exactly as the warehouse defines it."""
     return build_month_profit(product, deliv, REFERENCE_REVISION_KEYS).mart
