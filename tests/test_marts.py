@@ -45,13 +45,13 @@ def _profit(df):
     return {(r.shop_id, r.product_name, r.revizion_month): (r.month_profit, r.info) for r in df.collect()}
 
 
-def test_month_profit_reference_is_all_minus_one(spark):
+def test_month_profit_warehouse_keys_give_all_minus_one(spark):
     got = _profit(marts.dm_month_profit(fx.product(spark), fx.deliv(spark)))
     assert len(got) == 6
     assert set(got.values()) == {(-1.0, NI)}
 
 
-def test_month_profit_reference_general_path_agrees(spark):
+def test_month_profit_warehouse_keys_general_path_agrees(spark):
     p, d = fx.product(spark), fx.deliv(spark)
     fast = _profit(marts.dm_month_profit(p, d))
     # same keys spelled without id do not short-circuit; id is unique so the

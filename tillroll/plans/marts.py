@@ -1,7 +1,7 @@
 """Stock mart (``dm_revizion``) and monthly profit mart (``dm_month_profit``).
 
 Both marts are rebuilt in full from stock-takes (``product``, one row per
-counted item) and deliveries (``product_deliv``).  The reference definitions
+counted item) and deliveries (``product_deliv``).  The warehouse definitions
 are kept exactly, including their quirks:
 
 * the stock mart pairs a stock-take with *every* earlier delivery of it, so
@@ -32,7 +32,7 @@ from tillroll.schemas import PRODUCT_NAME_MAX
 
 NO_INFO = "No information about next revision"
 OK = "Ok"
-REFERENCE_REVISION_KEYS = ("shop_id", "revizion_date", "id")
+WAREHOUSE_REVISION_KEYS = ("shop_id", "revizion_date", "id")
 ITEM_KEYS = ("shop_id", "product_name")
 
 
@@ -143,7 +143,7 @@ def dm_revizion_corrected(product: DataFrame, deliv: DataFrame) -> DataFrame:
 
 
 def dm_revizion_mode_diff(product: DataFrame, deliv: DataFrame) -> DataFrame:
-    """Mart rows where the reference and corrected stock marts disagree.
+    """Mart rows where the warehouse's and the corrected stock marts disagree.
 
     Both modes come from the same single aggregation, so the comparison
     costs no join.
@@ -260,10 +260,10 @@ def _status_columns(total: Column) -> list[Column]:
 
 
 def build_month_profit(product: DataFrame, deliv: DataFrame,
-                       revision_keys: tuple[str, ...] = REFERENCE_REVISION_KEYS) -> MartResult:
+                       revision_keys: tuple[str, ...] = WAREHOUSE_REVISION_KEYS) -> MartResult:
     """Monthly profit mart with the warehouse's formula and a choice of window keys.
 
-    With the reference keys, which include the unique stock-take ``id``, the
+    With the warehouse's keys, which include the unique stock-take ``id``, the
     window never finds a next stock-take: every joined row scores -1, so
     every month sums below zero and becomes -1 / "No information".  That
     outcome is known without the interval join, so the plan skips it and
@@ -311,11 +311,11 @@ def _interval_profit() -> Column:
 
 def dm_month_profit(product: DataFrame, deliv: DataFrame) -> DataFrame:
     """Monthly profit mart exactly as the warehouse defines it."""
-    return build_month_profit(product, deliv, REFERENCE_REVISION_KEYS).mart
+    return build_month_profit(product, deliv, WAREHOUSE_REVISION_KEYS).mart
 
 
 def dm_month_profit_rekeyed(product: DataFrame, deliv: DataFrame) -> DataFrame:
-    """Reference profit formula with the next stock-take found per (shop, product name)."""
+    """The warehouse's profit formula with the next stock-take found per (shop, product name)."""
     return build_month_profit(product, deliv, ITEM_KEYS).mart
 
 

@@ -1,4 +1,4 @@
--- Stock-mart keys where the reference and the corrected mart disagree.
+-- Stock-mart keys where the warehouse's mart and the corrected mart disagree.
 WITH pairs AS (
   SELECT p.id, p.shop_id, p.product_name, p.revizion_date, p.count, p.price_sale_out,
          d.delivery_day, d.price_sale_in
