@@ -235,9 +235,20 @@ def interval_deliveries(product: DataFrame, deliv: DataFrame,
     p = _with_next(product, revision_keys)
     d = _deliveries(deliv).select("d_product_id", "d_shop_id", "vendor_id", "delivery_day",
                                   "deliv_count")
-    cond = ((p["id"] == d["d_product_id"]) & (p["shop_id"] == d["d_shop_id"])
-            & d["delivery_day"].between(p["revizion_date"], p["next_revizion_date"]))
-    j = p.join(d, cond, "left").withColumn("after_deliv_count", F.coalesce("deliv_count", F.lit(0)))
+
+    def in_interval(other: DataFrame) -> Column:
+        return ((p["id"] == other["d_product_id"]) & (p["shop_id"] == other["d_shop_id"])
+                & other["delivery_day"].between(p["revizion_date"], p["next_revizion_date"]))
+
+    # an inner join, whose skewed partitions adaptive execution may split on
+    # either side, plus the stock-takes without a delivery in their interval,
+    # found against distinct delivery days (copies of a delivery count once)
+    matched = p.join(d, in_interval(d), "inner")
+    days = d.select("d_product_id", "d_shop_id", "delivery_day").distinct()
+    alone = p.join(days, in_interval(days), "left_anti")
+    for c in ("d_product_id", "d_shop_id", "vendor_id", "delivery_day", "deliv_count"):
+        alone = alone.withColumn(c, F.lit(None).cast(d.schema[c].dataType))
+    j = matched.unionByName(alone).withColumn("after_deliv_count", F.coalesce("deliv_count", F.lit(0)))
     stock_change = F.col("count") + F.col("after_deliv_count") - F.col("next_revizion_count")
     return j.select(
         "id", "shop_id", "product_name", "revizion_date",
