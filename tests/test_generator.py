@@ -14,7 +14,7 @@ from tillroll.storage import Warehouse
 D = dt.date(2024, 5, 1)
 
 
-def _tables(spark, n_emp=3, n_prod=4, n_shop=2, sizes=(3.53, 137.06)):
+def _tables(spark, n_emp=3, n_prod=4, n_shop=2, sizes=(4.2, 88.9)):
     emp = spark.createDataFrame([(i, f"e{i}", 1, 1.0, 1, "x") for i in range(1, n_emp + 1)], schemas.EMPLOYERS)
     prod = spark.createDataFrame([(i, "p", 1, D, 1, 1.0, None) for i in range(1, n_prod + 1)], schemas.PRODUCT)
     shops = spark.createDataFrame([(i, "s", 1.0, "c") for i in range(1, n_shop + 1)], schemas.SHOPS)
@@ -31,7 +31,7 @@ def test_pool_shape_and_range(spark):
     assert len(pool) == 3 * 3 * 2
     assert len({r.id for r in pool}) == 18
     assert Counter(r.employers_id for r in pool) == {1: 6, 2: 6, 3: 6}
-    assert all(3 <= r.visits_line_size <= 138 and r.visits_line_size == int(r.visits_line_size) for r in pool)
+    assert all(4 <= r.visits_line_size <= 89 and r.visits_line_size == int(r.visits_line_size) for r in pool)
     assert {r.date for r in pool} == {D}
     again = G.build_pool(_tables(spark), _entries(), 3, D, 7).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, pool))

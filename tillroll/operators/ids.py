@@ -48,8 +48,3 @@ def assign_ids(df: DataFrame, order: list[str | Column], start: int = 0,
     out = tagged.join(F.broadcast(offsets), pid == offsets["_pid"], "inner")
     new_id = (F.lit(start) + F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("long")
     return out.withColumn(id_col, new_id).drop("_mid", "_pid", "_off")
-
-
-def sequence_number(df: DataFrame, order: list[str | Column], col: str = "seq") -> DataFrame:
-    """Dense 1-based position of each row in ``order`` (see ``assign_ids``)."""
-    return assign_ids(df, order, 0, col)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 import math
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.scalars import uniform_key
 from tillroll.operators.ids import assign_ids, max_id
 from tillroll.operators.sampling import sample_n, sample_per_group, with_position
+from tillroll.storage import WRITER_WAIT
 
 POOL = "day_gen_visits"
 VALUE_LIMIT = 1000  # numeric(5,2) holds values below 1000 in magnitude
@@ -251,18 +253,27 @@ def generate_job(wh, tables: dict[str, DataFrame], log: DataFrame, day: _dt.date
     n = cfg["gen_records"]
     batch = draw_job(wh, None if n is None else int(n), f"{seed}:{run_id}", run_id)
     key = "gen-" + run_id
+    with wh.lock(V.VISITS, WRITER_WAIT):
+        _append_batch(wh, batch, key, run_id, export_folder)
+    appended = wh.read_append(V.VISITS, key, V.ROWS)
+    return appended.select("id", "product_id", "visit_date", "line_size", "employer_id", "shop_id")
+
+
+def _append_batch(wh, batch: DataFrame, key: str, run_id: str, export_folder: str | None) -> None:
+    """Append a drawn batch to visits under its key, through a CSV increment if a folder is given."""
+    from tillroll.plans import visits as V
     if not wh.has_append(V.VISITS, key):
         if export_folder:
             from tillroll.sources.increments import export_csv, read_csv_increment
-            export_csv(batch, f"{export_folder}/{run_id}")
-            batch = read_csv_increment(spark, f"{export_folder}/{run_id}").withColumn("pool_id", F.lit(None))
+            # a folder for each attempt: a run that broke off after its export can be replayed
+            increment = f"{export_folder}/{run_id}-{uuid.uuid4().hex[:8]}"
+            export_csv(batch, increment)
+            batch = read_csv_increment(wh.spark, increment).withColumn("pool_id", F.lit(None))
         new = assign_ids(batch, ["employer_id", "pool_id", "product_id", "shop_id"],
                          max_id(V.current_visits(wh)))
         rows_out = new.withColumn("payload_id", F.lit(None).cast("long")) \
             .withColumn("record_no", F.lit(None).cast("int")).select(*V.ROW_COLUMNS)
         wh.append(V.VISITS, {V.ROWS: rows_out}, key)
-    appended = wh.read_append(V.VISITS, key, V.ROWS)
-    return appended.select("id", "product_id", "visit_date", "line_size", "employer_id", "shop_id")
 
 
 # -- runnable jobs ------------------------------------------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.scalars import integer_text, number_text, strict_iso_date
 from tillroll.operators.ids import assign_ids, max_id
 from tillroll.schemas import VISIT_FIELDS
+from tillroll.storage import WRITER_WAIT
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -74,28 +75,35 @@ def loadable_rows(lines: DataFrame, status: DataFrame, start_id: int) -> DataFra
     return numbered.select("file_name", "arrived_at", "line_no", "id", *VISIT_FIELDS)
 
 
+def rejected_files(wh) -> DataFrame | None:
+    """Every file set aside, with its first bad line; None before the first run."""
+    from tillroll.plans.visits import VISITS
+    return wh.read(VISITS, "rejected_files")
+
+
 def csv_append_job(wh, lines: DataFrame) -> DataFrame:
     """Append every new, valid increment file to the warehouse's visits table.
 
-    Returns one row per loaded data line.  Files named in the table's file
-    ledger are skipped as already loaded; rejected files are set aside.
+    Returns one row per loaded data line.  File names judged before, loaded
+    or rejected, are skipped, as only a name's earliest arrival counts.
+    Rows, file names and rejected files are committed together.
     """
     from tillroll.plans.visits import ROW_COLUMNS, ROWS, VISITS, current_visits, fingerprint
-    done = wh.read(VISITS, "files", ["file_name"])
-    if done is not None:
-        lines = lines.join(done, "file_name", "left_anti")
-    status = file_status(lines).checkpoint(eager=True)
-    rows = loadable_rows(lines, status, max_id(current_visits(wh)))
-    loaded = status.filter(F.col("status") == LOADED).select("file_name", "arrived_at")
-    if loaded.isEmpty():
+    with wh.lock(VISITS, WRITER_WAIT):
+        done = wh.read(VISITS, "files", ["file_name"])
+        if done is not None:
+            lines = lines.join(done, "file_name", "left_anti")
+        status = file_status(lines).checkpoint(eager=True)
+        rows = loadable_rows(lines, status, max_id(current_visits(wh)))
+        judged = status.filter(F.col("status") != REPEAT).select("file_name", "arrived_at")
+        if not judged.isEmpty():
+            table_rows = rows.withColumn("payload_id", F.lit(None).cast("long")) \
+                .withColumn("record_no", F.lit(None).cast("int")).select(*ROW_COLUMNS)
+            wh.append(VISITS, {ROWS: table_rows, "files": judged,
+                               "lines": rows.select("file_name", "line_no", "id"),
+                               "rejected_files": status.filter(F.col("status") == REJECTED)},
+                      "f" + fingerprint(judged, "file_name"))
         return rows.drop("arrived_at")
-    key = "f" + fingerprint(loaded, "file_name")
-    table_rows = rows.withColumn("payload_id", F.lit(None).cast("long")) \
-        .withColumn("record_no", F.lit(None).cast("int")).select(*ROW_COLUMNS)
-    wh.append(VISITS, {ROWS: table_rows, "files": loaded,
-                       "lines": rows.select("file_name", "line_no", "id")}, key)
-    wh.append("rejected_increments", status.filter(F.col("status") == REJECTED), key)
-    return rows.drop("arrived_at")
 
 
 def csv_export_job(spark, visits: DataFrame, day: _dt.date, folder: str) -> DataFrame:

@@ -1,22 +1,5 @@
--- Monthly profit mart with the warehouse's window keys (shop_id, revizion_date, id).
-WITH n AS (
-  SELECT id, shop_id, product_name, revizion_date, count, price_sale_out,
-         COALESCE(LEAD(revizion_date) OVER w, DATE '2099-01-01') AS next_date,
-         LEAD(count) OVER w AS next_count
-  FROM product
-  WHERE product_name IS NULL OR length(product_name) <= 50
-  WINDOW w AS (PARTITION BY shop_id, revizion_date, id ORDER BY revizion_date)
-), rows_ AS (
-  SELECT n.shop_id, n.product_name, date_trunc('month', n.revizion_date)::DATE AS revizion_month,
-         CASE WHEN n.next_count IS NULL THEN -1
-              ELSE (n.count + COALESCE(d.count, 0) - n.next_count) * CAST(n.price_sale_out AS DECIMAL(20,6))
-         END AS total_profit
-  FROM n LEFT JOIN product_deliv d
-    ON d.shop_id = n.shop_id AND d.product_id = n.id
-   AND d.delivery_day >= n.revizion_date AND d.delivery_day <= n.next_date
-)
-SELECT shop_id, product_name, revizion_month,
-       CAST(CASE WHEN SUM(total_profit) < 0 THEN -1 ELSE SUM(total_profit) END AS FLOAT) AS month_profit,
-       CASE WHEN SUM(total_profit) < 0 THEN 'No information about next revision' ELSE 'Ok' END AS info
-FROM rows_
-GROUP BY shop_id, revizion_month, product_name
+-- Monthly profit mart by the warehouse's keys: no stock-take has a next one, so every item's month is unknown.
+SELECT DISTINCT shop_id, product_name, CAST(date_trunc('month', revizion_date) AS DATE) AS revizion_month,
+       CAST(-1 AS FLOAT) AS month_profit, 'No information about next revision' AS info
+FROM product
+WHERE length(product_name) > 50 IS NOT TRUE

@@ -31,6 +31,7 @@ from tillroll.operators.ids import assign_ids, max_id
 from tillroll.operators.windows import first_following
 from tillroll.schemas import VISIT_FIELDS
 from tillroll.sources.payloads import STATUS_OK, classify_payloads, payload_records
+from tillroll.storage import WRITER_WAIT
 
 WRITE = "write"
 DELETE = "delete"
@@ -82,12 +83,6 @@ def match_visits(visits: DataFrame, payloads: DataFrame) -> DataFrame:
     return visits.select("id", *KEY).join(keys, KEY, "inner").select("payload_id", "id")
 
 
-def first_deleters(visits: DataFrame, records: DataFrame) -> DataFrame:
-    """For each visit as given, the first accepted delete payload that removes it."""
-    return mark_removals(visits, records).filter(F.col("removed_by").isNotNull()) \
-        .withColumnRenamed("removed_by", "payload_id")
-
-
 def mark_removals(visits: DataFrame, records: DataFrame) -> DataFrame:
     """Visits with ``removed_by``: the first delete payload matching them, or NULL.
 
@@ -99,15 +94,6 @@ def mark_removals(visits: DataFrame, records: DataFrame) -> DataFrame:
     return visits.join(keys, KEY, "left")
 
 
-def delete_visits(visits: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(removed visits with the payload that removed them, visits kept)."""
-    marked = mark_removals(visits, visit_payload_records(payloads))
-    removed = marked.filter(F.col("removed_by").isNotNull()) \
-        .select("id", *KEY, F.col("removed_by").alias("payload_id"))
-    kept = marked.filter(F.col("removed_by").isNull()).drop("removed_by")
-    return removed, kept
-
-
 def _written_deaths(written: DataFrame, records: DataFrame) -> DataFrame:
     """For written rows (key, payload p): the first matching delete q > p, if any."""
     w_ev = _complete(written).select(*KEY, "payload_id").distinct().withColumn("_w", F.lit(True))
@@ -185,10 +171,13 @@ def column_range(visits: DataFrame, column: str = "line_size") -> DataFrame:
     return visits.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
 
 
-# -- the visits table in a warehouse: rows plus the ledger of applied payloads ---
+# -- the visits table in a warehouse ---
+#
+# Parts: ``rows``; ``applied``, the ledger of judged payloads, accepted or not;
+# ``rejected``, the report of those not accepted.  One commit writes all three.
 
 VISITS = "visits"
-REJECTED = "visit_payloads_rejected"
+REJECTED = "rejected"
 ROWS = "rows"
 APPLIED = "applied"
 ROW_COLUMNS = ["id", *KEY, "payload_id", "record_no"]
@@ -225,63 +214,78 @@ def _new_payloads(wh, payloads: DataFrame, action: str | None) -> DataFrame:
     return p.join(applied_ledger(wh).select("payload_id"), "payload_id", "left_anti")
 
 
-def _report_rejected(wh, classified: DataFrame, key: str) -> None:
-    rejected = classified.filter(F.col("status") != STATUS_OK) \
-        .select("payload_id", "action", "status", "rows_in")
-    wh.append(REJECTED, rejected, key)
+def rejected_payloads(wh) -> DataFrame | None:
+    """Every payload that was not accepted, with its status; None before the first run."""
+    return wh.read(VISITS, REJECTED)
+
+
+def _judged(classified: DataFrame) -> dict[str, DataFrame]:
+    """The ledger and the report of a batch of payloads."""
+    rejected = classified.filter(F.col("status") != STATUS_OK)
+    return {APPLIED: classified.select("payload_id", "action"),
+            REJECTED: rejected.select("payload_id", "action", "status", "rows_in")}
+
+
+def _with_earlier(wh, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """New ledger and report rows on top of those that the table has."""
+    earlier = {part: wh.read(VISITS, part) for part in parts}
+    return {part: df if earlier[part] is None else earlier[part].unionByName(df) for part, df in parts.items()}
 
 
 def insert_job(wh, payloads: DataFrame) -> DataFrame:
     """Append the records of every new accepted write payload to the visits table.
 
-    Returns the appended rows.  A rerun on the same payloads appends nothing:
-    applied payload ids are kept in the table's ledger, written together
-    with the rows.
+    Returns the appended rows.  A rerun on the same payloads appends and
+    reports nothing more: judged payload ids are kept in the table's ledger,
+    written together with the rows and the rejected payloads.
     """
-    classified = classify_payloads(_new_payloads(wh, payloads, WRITE)).checkpoint(eager=True)
-    ledger = classified.filter(F.col("status") == STATUS_OK).select("payload_id", "action")
-    key = "w" + fingerprint(ledger, "payload_id")
-    written = written_rows(payload_records(classified), max_id(current_visits(wh)))
-    if ledger.isEmpty():
+    with wh.lock(VISITS, WRITER_WAIT):
+        classified = classify_payloads(_new_payloads(wh, payloads, WRITE)).checkpoint(eager=True)
+        written = written_rows(payload_records(classified), max_id(current_visits(wh)))
+        if not classified.isEmpty():
+            wh.append(VISITS, {ROWS: written.select(*ROW_COLUMNS), **_judged(classified)},
+                      "w" + fingerprint(classified, "payload_id"))
         return written.select("payload_id", "record_no", "id", *KEY)
-    rows = written.select(*ROW_COLUMNS)
-    wh.append(VISITS, {ROWS: rows, APPLIED: ledger}, key)
-    _report_rejected(wh, classified, key)
-    return written.select("payload_id", "record_no", "id", *KEY)
 
 
 def delete_job(wh, payloads: DataFrame) -> DataFrame:
     """Rewrite the visits table without the visits matched by new delete payloads.
 
     Returns the removed visits with the first payload that removed each.
+    When nothing matches, only the ledger and the report grow.
     """
-    classified = classify_payloads(_new_payloads(wh, payloads, DELETE)).checkpoint(eager=True)
-    ledger = classified.filter(F.col("status") == STATUS_OK).select("payload_id", "action")
-    marked = mark_removals(current_visits(wh), payload_records(classified))
-    removed = marked.filter(F.col("removed_by").isNotNull()) \
-        .select("id", *KEY, F.col("removed_by").alias("payload_id")).checkpoint(eager=True)
-    if ledger.isEmpty():
+    with wh.lock(VISITS, WRITER_WAIT):
+        classified = classify_payloads(_new_payloads(wh, payloads, DELETE)).checkpoint(eager=True)
+        marked = mark_removals(current_visits(wh), payload_records(classified))
+        removed = marked.filter(F.col("removed_by").isNotNull()) \
+            .select("id", *KEY, F.col("removed_by").alias("payload_id")).checkpoint(eager=True)
+        if not removed.isEmpty():
+            kept = marked.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
+            wh.publish(VISITS, {ROWS: kept, **_with_earlier(wh, _judged(classified))}, keep_parts=True)
+        elif not classified.isEmpty():
+            wh.append(VISITS, _judged(classified), "d" + fingerprint(classified, "payload_id"))
         return removed
-    kept = marked.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
-    key = "d" + fingerprint(ledger, "payload_id")
-    wh.publish(VISITS, {ROWS: kept, APPLIED: applied_ledger(wh).unionByName(ledger)})
-    _report_rejected(wh, classified, key)
-    return removed
 
 
 def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
-    """Apply every new accepted payload in order and publish the resulting table."""
-    classified = classify_payloads(_new_payloads(wh, payloads, None)).checkpoint(eager=True)
-    rows = current_visits(wh)
-    applied = apply_classified(rows, classified)
-    ledger = classified.filter(F.col("status") == STATUS_OK).select("payload_id", "action")
-    if ledger.isEmpty():
-        return AppliedPayloads(rows, applied.written, applied.removed, applied.status)
-    key = "a" + fingerprint(ledger, "payload_id")
-    wh.publish(VISITS, {ROWS: applied.visits.select(*ROW_COLUMNS),
-                        APPLIED: applied_ledger(wh).unionByName(ledger)})
-    _report_rejected(wh, classified, key)
-    return AppliedPayloads(current_visits(wh), applied.written, applied.removed, applied.status)
+    """Apply every new accepted payload in order and publish the resulting table.
+
+    When no payload removes a visit that the table has, the surviving new rows
+    are appended and the table is not rewritten.
+    """
+    with wh.lock(VISITS, WRITER_WAIT):
+        classified = classify_payloads(_new_payloads(wh, payloads, None)).checkpoint(eager=True)
+        rows = current_visits(wh)
+        applied = apply_classified(rows, classified)
+        if classified.isEmpty():
+            return AppliedPayloads(rows, applied.written, applied.removed, applied.status)
+        if applied.removed.isEmpty():
+            new = applied.written.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
+            wh.append(VISITS, {ROWS: new, **_judged(classified)}, "a" + fingerprint(classified, "payload_id"))
+        else:
+            wh.publish(VISITS, {ROWS: applied.visits.select(*ROW_COLUMNS), **_with_earlier(wh, _judged(classified))},
+                       keep_parts=True)
+        return AppliedPayloads(current_visits(wh), applied.written, applied.removed, applied.status)
 
 
 # -- runnable jobs ------------------------------------------------------------

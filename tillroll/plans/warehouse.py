@@ -86,7 +86,7 @@ def load_warehouse_job(wh, tables: dict[str, DataFrame]) -> DataFrame:
         wh.publish(name + "_quarantine", bad)
         loaded = wh.read(name).count()
         quarantined = wh.read(name + "_quarantine").count()
-        rows.append((name, loaded + quarantined, loaded, quarantined))
+        rows.append((name, tables[name].count(), loaded, quarantined))
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_loaded bigint, "
                                        "rows_quarantined bigint")
 

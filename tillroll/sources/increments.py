@@ -21,14 +21,25 @@ HEADER = ",".join(VISIT_FIELDS)
 INCREMENT_SCHEMA = T.StructType([f for f in VISITS.fields if f.name in VISIT_FIELDS])
 
 
+#: Whole files kept by arrival, in folders ``arrived_at=.../file_name=.../``: a name can come twice.
+ARRIVALS = "value string, arrived_at timestamp, file_name string"
+
+
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Numbered lines of whole-text file rows (``value`` plus ``_metadata``)."""
-    rel = F.regexp_extract(F.col("_metadata.file_path"), re.escape(root.rstrip("/")) + "/(.*)$", 1)
+    """Numbered lines of whole-text file rows.
+
+    Rows have ``value`` and either ``arrived_at`` and ``file_name`` or the
+    file's ``_metadata``, whose path below ``root`` is then the name.
+    """
+    by_arrival = "file_name" in files.columns
+    rel = F.col("file_name") if by_arrival else \
+        F.regexp_extract(F.col("_metadata.file_path"), re.escape(root.rstrip("/")) + "/(.*)$", 1)
+    arrived = F.col("arrived_at") if by_arrival else F.col("_metadata.file_modification_time")
     parts = F.split(F.col("value"), "\n", -1)
     # a final newline ends the last line; it does not start another one
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     with_meta = files.select(rel.alias("file_name"),
-                             F.col("_metadata.file_modification_time").alias("arrived_at"),
+                             arrived.alias("arrived_at"),
                              F.posexplode(parts).alias("pos", "line"))
     return with_meta.select("file_name", "arrived_at", (F.col("pos") + 1).cast("int").alias("line_no"),
                             "line")

@@ -55,8 +55,11 @@ def classify_payloads(payloads: DataFrame, text_col: str = "visits_data") -> Dat
     t = F.col("_t")
     out = out.withColumn("_parsed", F.when(t.startswith("["), F.from_json(t, _TEXT_RECORDS, _JSON_OPTS)))
     p = F.col("_parsed")
+    # the reader stops after the first complete value; text with anything behind it fails in one
+    # of two wrappings: a stray bracket closes the first, a comma or brace breaks the second
     is_json = t.isNotNull() & (t != "") & \
-        F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", _JSON_OPTS).isNotNull()
+        F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", _JSON_OPTS).isNotNull() & \
+        F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "map<string,string>", _JSON_OPTS).isNotNull()
     objects = p.isNotNull() & ~F.exists(p, lambda r: r.isNull())
     status = (F.when(~is_json, STATUS_NOT_JSON)
               .when(~objects, STATUS_NOT_ARRAY)

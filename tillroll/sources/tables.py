@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schemas import SCHEMAS
 
@@ -22,17 +23,23 @@ def load_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
         df = spark.read.format("jdbc").option("url", location).option("dbtable", name) \
             .options(**opts).load()
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    if fmt in ("parquet", "orc"):
+        check_columns(spark.read.format(fmt).options(**opts).load(location).schema, name)
     reader = spark.read.schema(schema).options(**opts)
     if fmt == "csv":
         reader = reader.option("header", opts.get("header", "true")).option("mode", "FAILFAST")
     return reader.format(fmt).load(location).select(*[f.name for f in schema])
 
 
+def check_columns(stored: T.StructType, name: str) -> None:
+    """Fail unless every declared column is stored, and with its declared type."""
+    types = {f.name: f.dataType.simpleString().replace("timestamp_ntz", "timestamp") for f in stored}
+    wrong = [f"{f.name} {f.dataType.simpleString()} (stored: {types.get(f.name, 'missing')})"
+             for f in SCHEMAS[name] if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"columns of {name} differ from their declaration: {', '.join(wrong)}")
+
+
 def table_file(root: str, name: str) -> str:
     """Location of one table stored as ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Read several tables of a folder with their declared schemas."""
-    return [load_table(spark, table_file(root, n), n) for n in names]

@@ -12,20 +12,30 @@ marker is written after Spark's job commit.  Readers see the newest
 committed snapshot plus the committed appends made on top of it, so they see
 either the old or the new contents, never a mix.  Append keys make appends
 idempotent: a replayed key is skipped.  Failed generations are never marked
-and simply ignored.  One writer per table is assumed; ``lock`` guards it.
+and simply ignored.  Every job that
+reads a table in order to write it holds the table's ``lock``, so no append
+falls between another run's read and its publish.
 """
 
 from __future__ import annotations
 
 import contextlib
 import re
+import threading
+import time
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
 _SNAP = re.compile(r"^snap-(\d{6})$")
 _ADD = re.compile(r"^add-(\d{6})-(.+)$")
+_LOCK = re.compile(r"^_LOCK-(\d{6})$")
+# Seconds after which a lock that its holder no longer renews has no effect,
+# and seconds that a writer waits for another one.
+LEASE = 600
+WRITER_WAIT = 1800
 
 
 class Warehouse:
@@ -84,6 +94,10 @@ class Warehouse:
                 dirs.append(f"{base}/{child}")
         return dirs
 
+    def parts(self, name: str) -> list[str]:
+        """Names of the parts that the table's current contents have."""
+        return sorted({part for d in self._live_dirs(name) for part in self._children(d) if "=" not in part})
+
     def exists(self, name: str) -> bool:
         return bool(self._live_dirs(name))
 
@@ -103,12 +117,15 @@ class Warehouse:
         writer.parquet(path)
 
     def publish(self, name: str, parts: DataFrame | dict[str, DataFrame],
-                partition_by: list[str] | None = None) -> str:
+                partition_by: list[str] | None = None, keep_parts: bool = False) -> str:
         """Replace the table's contents; visible only once fully written.
 
         ``parts`` may hold several named frames (for instance rows and the
-        ledger of applied requests); they become visible together.
+        ledger of applied requests); they become visible together.  With
+        ``keep_parts``, parts that are not given are carried over unchanged.
         """
+        if keep_parts:
+            parts = {**{part: self.read(name, part) for part in self.parts(name) if part not in parts}, **parts}
         number = max(self._snapshot_number(name), self._highest_number(name)) + 1
         path = f"{self.table_path(name)}/snap-{number:06d}"
         if isinstance(parts, DataFrame):
@@ -188,13 +205,45 @@ class Warehouse:
         return None
 
     # -- one writer at a time ----------------------------------------------------
+    def _newest_lock(self, name: str) -> tuple[int, int]:
+        """Number and time of last renewal (ms) of the newest lock file, or (0, 0)."""
+        fs, p = self._fs(self.table_path(name))
+        files = fs.listStatus(p) if fs.exists(p) else []
+        locks = [(int(m.group(1)), f.getModificationTime()) for f in files
+                 if (m := _LOCK.match(str(f.getPath().getName())))]
+        return max(locks, default=(0, 0))
+
     @contextlib.contextmanager
-    def lock(self, name: str) -> Iterator[None]:
-        """Refuse to start while another run holds the table's lock."""
-        fs, p = self._fs(f"{self.table_path(name)}/_LOCK")
-        if not fs.createNewFile(p):
-            raise RuntimeError(f"another run is refreshing {name}")
+    def lock(self, name: str, wait: float = 0) -> Iterator[None]:
+        """Hold the table against other writers; wait up to ``wait`` seconds for it.
+
+        The holder renews its lock file while it runs.  A lock not renewed
+        for ``LEASE`` seconds belongs to a dead run, and the next writer
+        passes it by taking the next number; files of other runs are never
+        removed.
+        """
+        until = time.time() + wait
+        while True:
+            number, renewed = self._newest_lock(name)
+            if not number or renewed < (time.time() - LEASE) * 1000:
+                fs, p = self._fs(f"{self.table_path(name)}/_LOCK-{number + 1:06d}")
+                with contextlib.suppress(Py4JJavaError):  # another writer took this number first
+                    if fs.createNewFile(p):
+                        break
+            if time.time() >= until:
+                raise RuntimeError(f"another run is writing {name}")
+            time.sleep(1)
+        done = threading.Event()
+
+        def renew() -> None:
+            while not done.wait(LEASE / 5):
+                fs.create(p, True).close()
+
+        keeper = threading.Thread(target=renew, daemon=True)
+        keeper.start()
         try:
             yield
         finally:
+            done.set()
+            keeper.join()
             fs.delete(p, False)
