@@ -190,7 +190,7 @@ def with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> tuple[DataFrame, str]:
 def without_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with its texts freed of shared lines; a text that loses all its words goes."""
     joined, name = with_bitmaps(docs, keep_bitmaps(docs))
-    at, bitmap_at = joined.columns.index("text"), joined.columns.index(name)
+    names, at, bitmap_at = docs.columns, joined.columns.index("text"), joined.columns.index(name)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +200,7 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
                 texts = [t if b is None else kept_text(t, b)[0] for t, b in zip(part.column(at).to_pylist(), bitmaps)]
                 stays = pa.array([b is None or bool(t.strip()) for t, b in zip(texts, bitmaps)], pa.bool_())
                 columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(part.columns) if i != bitmap_at]
-                yield pa.RecordBatch.from_arrays(columns, docs.columns).filter(stays)
+                yield pa.RecordBatch.from_arrays(columns, names).filter(stays)
 
     return joined.mapInArrow(apply, T.StructType(docs.schema.fields))
 

@@ -5,8 +5,9 @@ The others look across documents.  Every normalised line is hashed and the diffe
 its host that hold it are counted.  Lines in more of them than the limits allow are boilerplate
 and are removed, and a document of which too little is left is rejected.
 
-Copies of one document must not make its lines look like boilerplate.  So documents whose least
-line hash is equal, as it is in nearly all copies, count once.
+Copies of one document must not make its lines look like boilerplate.  So documents that hold a
+line count once if the least and the greatest hash of their other lines are equal, as they are in
+most copies.
 """
 
 from __future__ import annotations
@@ -32,10 +33,9 @@ def _joined(hashes: Column, distance: int) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, host, text): the measures of its text and its distinct lines.
+    """Per row of ``docs`` (doc_id, host, text): the measures of its text and its lines.
 
-    ``lines`` holds the hash of each different normalised line with its number of characters in all
-    places.  A null text has no words and no lines.
+    ``lines`` holds the hash and the length of every normalised line.  A null text has no words and no lines.
     """
     text = F.coalesce("text", F.lit(""))
     # a line counts if something is left of it without the blanks at its ends
@@ -70,10 +70,18 @@ def text_measures(docs: DataFrame) -> DataFrame:
         repeated.cast("long").alias("n_repeat_words"), keys.alias("lines"))
 
 
+def line_family(key: Column, keys: Column) -> Column:
+    """What copies of a document have in common besides line ``key``; ``keys`` are its sorted line hashes."""
+    last = F.size(keys) - 1
+    least = F.when(F.get(keys, F.lit(0)) == key, F.get(keys, F.lit(1))).otherwise(F.get(keys, F.lit(0)))
+    greatest = F.when(F.get(keys, last) == key, F.get(keys, last - 1)).otherwise(F.get(keys, last))
+    return F.xxhash64(least, greatest)
+
+
 def boilerplate(lines: DataFrame) -> DataFrame:
     """(line_host, line_key) of the lines in too many documents of their host.
 
-    ``lines`` has host, key, family (the least line hash of the document) and host_documents.
+    ``lines`` has host, key, family (see ``line_family``) and host_documents.
     """
     # distinct first: one very common line is then counted in many tasks
     once = lines.groupBy("host", "key", "family").agg(F.max("host_documents").alias("host_documents"))
@@ -91,8 +99,8 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     measured = written(text_measures(docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), "text")), "measures")
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")).withColumnRenamed("host", "of_host")
-    lines = (measured.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "host", F.array_min("lines.key").alias("family"), F.explode("lines").alias("line"))
-             .select("doc_id", "version", "host", "family", "line.key", "line.chars"))
+    lines = (measured.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "host", F.array_sort(F.array_distinct("lines.key")).alias("keys"), F.explode("lines").alias("line"))
+             .select("doc_id", "version", "host", line_family(F.col("line.key"), F.col("keys")).alias("family"), "line.key", "line.chars"))
     common = boilerplate(lines.join(hosts, F.col("host") == F.col("of_host")))
     lost = (lines.join(common, (F.col("host") == F.col("line_host")) & (F.col("key") == F.col("line_key")))
             .groupBy("doc_id", "version").agg(F.sum("chars").alias("lost"), F.max("host").alias("lost_host"))
