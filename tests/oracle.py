@@ -21,37 +21,37 @@ def duck_connect(folder: str):
     return con
 
 
-def _norm(v):
+def _norm(v, digits):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.6g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.6g}")
+        return float(f"{float(v):.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def multiset(rows, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def compare(spark_df, sql: str, folder: str, columns: list[str] | None = None):
-    """Assert equal multisets of rows (floats compared to 6 significant digits)."""
+def compare(spark_df, sql: str, folder: str, columns: list[str] | None = None, digits: int = 6):
+    """Assert equal multisets of rows (floats compared to ``digits`` significant digits)."""
     cols = columns or spark_df.columns
-    got = multiset([tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()])
+    got = multiset([tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()], digits)
     con = duck_connect(folder)
     rel = con.sql(sql)
     dcols = rel.columns
     idx = [dcols.index(c) for c in cols]
-    want = multiset([tuple(r[i] for i in idx) for r in rel.fetchall()])
+    want = multiset([tuple(r[i] for i in idx) for r in rel.fetchall()], digits)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

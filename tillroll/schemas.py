@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 L = T.LongType()
@@ -127,13 +126,3 @@ MARKET_SIZE_ROWS = [
 MARKET_BOARD_ROWS = [
     ("Ларек", 1, 15000), ("Минимаркет", 5, 20000), ("Магазин у дома", 10, 22000),
     ("Супермаркет", 40, 30000), ("Гипермаркет", 100, 45000)]
-
-
-def seed_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """The two literal lookup tables of store sizes and staffing."""
-    from decimal import Decimal
-    board = [(n, c, Decimal(b)) for n, c, b in MARKET_BOARD_ROWS]
-    return {
-        "market_size": spark.createDataFrame(MARKET_SIZE_ROWS, MARKET_SIZE),
-        "market_board": spark.createDataFrame(board, MARKET_BOARD),
-    }
