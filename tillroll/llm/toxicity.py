@@ -14,7 +14,6 @@ with the outcome are returned as evidence.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -90,6 +89,22 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, terms array<int>, counts array<int>")
 
 
+def documents_with_terms(counts: DataFrame, n_terms: int) -> np.ndarray:
+    """How many documents hold each term; every task adds up its own documents first."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            held += np.bincount(batch.column(0).flatten().to_numpy(zero_copy_only=False), minlength=n_terms)
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(held[found])], ["term", "held"])
+
+    total = np.zeros(n_terms)
+    for term, held in counts.select("terms").mapInArrow(add_up, "term int, held long").groupBy("term").sum("held").collect():
+        total[term] = held
+    return total
+
+
 class ExampleIndex:
     """An inverted index of examples with each term's greatest weight per block."""
 
@@ -157,10 +172,7 @@ def score_by_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     taught = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
     terms = choose_terms(taught)
     counts = written(term_counts(docs, terms), "term-counts")
-    held = {row["t"]: row["n"] for row in counts.select(F.explode("terms").alias("t")).groupBy("t").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    total = counts.count()
-    idf = np.array([math.log((total + 1) / (held.get(i, 0) + 1)) + 1e-3 for i in range(len(terms))])
+    idf = np.log((counts.count() + 1) / (documents_with_terms(counts, len(terms)) + 1)) + 1e-3
     rows = counts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
     index = spark.sparkContext.broadcast(ExampleIndex(rows, idf)) if rows else None
 
