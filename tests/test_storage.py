@@ -118,3 +118,23 @@ def test_loading_is_strict(spark, warehouse_root, change):
     product.selectExpr(*others, *filter(None, [change])).write.parquet(warehouse_root + "/p")
     with pytest.raises(ValueError, match=column):
         load_table(spark, warehouse_root + "/p", "product")
+
+
+@pytest.mark.parametrize("job", [V.delete_job, V.apply_job])
+def test_delete_leaves_other_files(spark, wh, job):
+    """Only the file that holds a deleted visit is rewritten; all other rows keep their file."""
+
+    def files():
+        rows = wh.read(V.VISITS, V.ROWS).select("product_id", "_metadata.file_name").collect()
+        return {r.product_id: r.file_name for r in rows}
+
+    V.insert_job(wh, _payloads(spark, (1, "write", f"[{TWO}]")))
+    before = files()
+    job(wh, _payloads(spark, (2, "delete", f"[{ONE}]")))
+    after = files()
+    assert sorted(after) == [32, 40] and after[32] == before[32]
+    # the kept file is found again by the next delete, and by a publish that carries the part over
+    wh.publish(V.VISITS, {}, keep_parts=True)
+    assert sorted(files()) == [32, 40]
+    job(wh, _payloads(spark, (3, "delete", f"[{TWO}]")))
+    assert sorted(files()) == [40] and V.applied_ledger(wh).count() == 3

@@ -31,7 +31,7 @@ from tillroll.operators.ids import assign_ids, max_id
 from tillroll.operators.windows import first_following
 from tillroll.schemas import VISIT_FIELDS
 from tillroll.sources.payloads import STATUS_OK, classify_payloads, payload_records
-from tillroll.storage import WRITER_WAIT
+from tillroll.storage import KEPT, WRITER_WAIT
 
 WRITE = "write"
 DELETE = "delete"
@@ -191,8 +191,12 @@ def fingerprint(df: DataFrame, col: str) -> str:
 
 
 def init_visits(wh, visits: DataFrame) -> None:
-    """Load the visits table into a warehouse (no payload applied yet)."""
-    rows = visits.select("id", *KEY).withColumn("payload_id", F.lit(None).cast("long")) \
+    """Load the visits table into a warehouse (no payload applied yet).
+
+    Each file holds a range of dates, so that a delete, which names exact
+    dates, has few files to rewrite.
+    """
+    rows = visits.repartitionByRange("visit_date", "id").select("id", *KEY).withColumn("payload_id", F.lit(None).cast("long")) \
         .withColumn("record_no", F.lit(None).cast("int"))
     ledger = visits.sparkSession.createDataFrame([], "payload_id bigint, action string")
     wh.publish(VISITS, {ROWS: rows, APPLIED: ledger})
@@ -232,6 +236,23 @@ def _with_earlier(wh, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {part: df if earlier[part] is None else earlier[part].unionByName(df) for part, df in parts.items()}
 
 
+def _matched_by_file(wh, records: DataFrame) -> DataFrame:
+    """The table's visits that ``records`` delete, each with the name of its file."""
+    rows = wh.read(VISITS, ROWS).select("id", *KEY, F.col("_metadata.file_name").alias("file"))
+    return mark_removals(rows, records).filter(F.col("removed_by").isNotNull())
+
+
+def _rewritten(wh, records: DataFrame, files: set[str]) -> dict[str, DataFrame]:
+    """The table's rows without those that ``records`` delete; only ``files`` are written anew."""
+    changed, others = wh.split_files(VISITS, ROWS, files)
+    kept = mark_removals(changed, records).filter(F.col("removed_by").isNull())
+    return {ROWS: kept.select(*ROW_COLUMNS), ROWS + KEPT: others}
+
+
+def _file_names(matched: DataFrame) -> set[str]:
+    return {row["file"] for row in matched.select("file").distinct().collect()}
+
+
 def insert_job(wh, payloads: DataFrame) -> DataFrame:
     """Append the records of every new accepted write payload to the visits table.
 
@@ -249,29 +270,29 @@ def insert_job(wh, payloads: DataFrame) -> DataFrame:
 
 
 def delete_job(wh, payloads: DataFrame) -> DataFrame:
-    """Rewrite the visits table without the visits matched by new delete payloads.
+    """Take the visits matched by new delete payloads out of the visits table.
 
+    Only the files that hold such visits are rewritten.
     Returns the removed visits with the first payload that removed each.
     When nothing matches, only the ledger and the report grow.
     """
     with wh.lock(VISITS, WRITER_WAIT):
         classified = classify_payloads(_new_payloads(wh, payloads, DELETE)).checkpoint(eager=True)
-        marked = mark_removals(current_visits(wh), payload_records(classified))
-        removed = marked.filter(F.col("removed_by").isNotNull()) \
-            .select("id", *KEY, F.col("removed_by").alias("payload_id")).checkpoint(eager=True)
-        if not removed.isEmpty():
-            kept = marked.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
-            wh.publish(VISITS, {ROWS: kept, **_with_earlier(wh, _judged(classified))}, keep_parts=True)
+        records = payload_records(classified)
+        matched = _matched_by_file(wh, records).checkpoint(eager=True)
+        files = _file_names(matched)
+        if files:
+            wh.publish(VISITS, {**_rewritten(wh, records, files), **_with_earlier(wh, _judged(classified))}, keep_parts=True)
         elif not classified.isEmpty():
             wh.append(VISITS, _judged(classified), "d" + fingerprint(classified, "payload_id"))
-        return removed
+        return matched.select("id", *KEY, F.col("removed_by").alias("payload_id"))
 
 
 def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
     """Apply every new accepted payload in order and publish the resulting table.
 
     When no payload removes a visit that the table has, the surviving new rows
-    are appended and the table is not rewritten.
+    are appended.  Otherwise only the files that hold removed visits are rewritten.
     """
     with wh.lock(VISITS, WRITER_WAIT):
         classified = classify_payloads(_new_payloads(wh, payloads, None)).checkpoint(eager=True)
@@ -279,12 +300,15 @@ def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
         applied = apply_classified(rows, classified)
         if classified.isEmpty():
             return AppliedPayloads(rows, applied.written, applied.removed, applied.status)
-        if applied.removed.isEmpty():
-            new = applied.written.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
+        records = payload_records(classified)
+        files = _file_names(_matched_by_file(wh, records))
+        new = applied.written.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
+        if not files:
             wh.append(VISITS, {ROWS: new, **_judged(classified)}, "a" + fingerprint(classified, "payload_id"))
         else:
-            wh.publish(VISITS, {ROWS: applied.visits.select(*ROW_COLUMNS), **_with_earlier(wh, _judged(classified))},
-                       keep_parts=True)
+            parts = _rewritten(wh, records, files)
+            parts[ROWS] = parts[ROWS].unionByName(new)
+            wh.publish(VISITS, {**parts, **_with_earlier(wh, _judged(classified))}, keep_parts=True)
         return AppliedPayloads(current_visits(wh), applied.written, applied.removed, applied.status)
 
 

@@ -15,6 +15,10 @@ idempotent: a replayed key is skipped.  Failed generations are never marked
 and simply ignored.  Every job that
 reads a table in order to write it holds the table's ``lock``, so no append
 falls between another run's read and its publish.
+
+A snapshot need not copy what did not change: next to a part ``rows``, a part
+``rows.kept`` may list files of earlier generations that still belong to it.
+Generations are never removed, so these files stay readable.
 """
 
 from __future__ import annotations
@@ -24,11 +28,14 @@ import re
 import threading
 import time
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
+#: Ending of the part that lists another part's files in earlier generations.
+KEPT = ".kept"
 _SNAP = re.compile(r"^snap-(\d{6})$")
 _ADD = re.compile(r"^add-(\d{6})-(.+)$")
 _LOCK = re.compile(r"^_LOCK-(\d{6})$")
@@ -96,7 +103,8 @@ class Warehouse:
 
     def parts(self, name: str) -> list[str]:
         """Names of the parts that the table's current contents have."""
-        return sorted({part for d in self._live_dirs(name) for part in self._children(d) if "=" not in part})
+        return sorted({part for d in self._live_dirs(name) for part in self._children(d)
+                       if "=" not in part and not part.endswith(KEPT)})
 
     def exists(self, name: str) -> bool:
         return bool(self._live_dirs(name))
@@ -177,13 +185,15 @@ class Warehouse:
         dirs = self._live_dirs(name)
         paths = [f"{d}/{part}" if part else d for d in dirs]
         paths = [p for p in paths if self._exists(p)]
-        if not paths:
+        kept = self._kept_files(dirs, part) if part else []
+        if not paths and not kept:
             return None
         # generations without partition folders are read by one scan, however
         # many appends there are (Spark lists them in parallel and merges their
         # schemas); a partitioned generation needs its own base path
         flat = [p for p in paths if not any("=" in c for c in self._children(p))]
         frames = [self.spark.read.parquet(p) for p in paths if p not in flat]
+        flat += kept
         if flat:
             reader = self.spark.read.option("mergeSchema", "true") if len(flat) > 1 else self.spark.read
             frames.insert(0, reader.parquet(*flat))
@@ -194,6 +204,24 @@ class Warehouse:
             df = df.select(*columns)
         return df
 
+    def _kept_files(self, dirs: list[str], part: str) -> list[str]:
+        """Files of earlier generations that the snapshot among ``dirs`` keeps for a part."""
+        lists = [p for p in (f"{d}/{part}{KEPT}" for d in dirs) if self._exists(p)]
+        return [row["path"] for row in self.spark.read.schema("path string").parquet(*lists).collect()] if lists else []
+
+    def split_files(self, name: str, part: str, changed: set[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of a part's files named in ``changed``, and the list of its other files.
+
+        Publishing what becomes of the former as ``part`` and the latter as ``part + KEPT``
+        rewrites only the changed files.  Spark gives every file it writes a name of its own.
+        """
+        whole = self.read(name, part)
+        files = [unquote(path) for path in whole.inputFiles()]
+        touched = [path for path in files if path.rsplit("/", 1)[1] in changed]
+        others = [(path,) for path in files if path.rsplit("/", 1)[1] not in changed]
+        rows = self.spark.read.schema(whole.schema).parquet(*touched) if touched else whole.limit(0)
+        return rows, self.spark.createDataFrame(others, "path string").coalesce(1)
+
     def read_append(self, name: str, key: str, part: str | None = None) -> DataFrame | None:
         """The rows of the committed append with this key (any generation)."""
         base = self.table_path(name)
