@@ -81,30 +81,35 @@ def prior_deliveries(product: DataFrame, deliv: DataFrame) -> DataFrame:
 def _per_take(product: DataFrame, deliv: DataFrame) -> DataFrame:
     """Pairs reduced to one row per stock-take, inside the join's partitioning.
 
+    Deliveries are first reduced to one row per (product id, shop, day), so
+    a stock-take meets at most one row a day however often it was delivered.
     The join hashes on (id, shop_id); grouping by the stock-take's columns
     (which include both) needs no further shuffle.
     """
     p = product.select("id", "shop_id", "product_name", "revizion_date", "count", "price_sale_out")
-    d = _deliveries(deliv)
+    d = deliv.groupBy(F.col("product_id").alias("d_product_id"), F.col("shop_id").alias("d_shop_id"), "delivery_day") \
+        .agg(F.count(F.lit(1)).alias("d_rows"), F.max("price_sale_in").alias("day_price"))
     pairs = p.join(d, _prior_cond(p, d), "inner")
-    latest = F.when(F.col("price_sale_in").isNotNull(),
-                    F.struct(F.col("delivery_day").alias("day"), F.col("price_sale_in").alias("price")))
+    priced_day = F.when(F.col("day_price").isNotNull(), F.col("delivery_day"))
     return pairs.groupBy("id", "shop_id", "product_name", "revizion_date", "count", "price_sale_out") \
-        .agg(F.count(F.lit(1)).alias("n_pairs"),
-             F.max("price_sale_in").alias("max_in"),
-             F.max(latest).alias("latest_in"))
+        .agg(F.sum("d_rows").alias("n_pairs"),
+             F.max("day_price").alias("max_in"),
+             F.max(priced_day).alias("latest_day"),
+             F.max_by("day_price", priced_day).alias("latest_in"))
 
 
 def _stock_groups(per_take: DataFrame) -> DataFrame:
     """Both stock-mart modes from one aggregation per (shop, name, date)."""
     value = exact_money("price_sale_out") * F.col("count")
+    latest = F.when(F.col("latest_day").isNotNull(),
+                    F.struct(F.col("latest_day").alias("day"), F.col("latest_in").alias("price")))
     return per_take.groupBy("shop_id", "product_name", "revizion_date").agg(
         F.sum(F.col("count") * F.col("n_pairs")).alias("total_count"),
         round_half_even_long(F.sum(value * F.col("n_pairs"))).alias("total_value"),
         round_half_even_long(exact_money(F.max("max_in"))).alias("nearest_price"),
         F.sum("count").alias("total_count_corrected"),
         round_half_even_long(F.sum(value)).alias("total_value_corrected"),
-        round_half_even_long(exact_money(F.max("latest_in")["price"])).alias("nearest_price_corrected"),
+        round_half_even_long(exact_money(F.max(latest)["price"])).alias("nearest_price_corrected"),
     )
 
 
@@ -358,8 +363,9 @@ def dm_month_profit_corrected(product: DataFrame, deliv: DataFrame) -> DataFrame
                         F.col("product_name").alias("i_name"))
     d = deliv.select("product_id", "shop_id", "delivery_day", F.col("count").alias("dcount"))
     owned = d.join(items, (d["product_id"] == items["i_id"]) & (d["shop_id"] == items["i_shop"]))
-    owned = owned.select("i_shop", "i_name", "delivery_day", "dcount",
-                         month_start("delivery_day").alias("d_month"))
+    # one row per item and day, so no revision meets more rows than its interval has days
+    owned = owned.groupBy("i_shop", "i_name", "delivery_day").agg(F.sum("dcount").alias("dcount")) \
+        .withColumn("d_month", month_start("delivery_day"))
     hits = spans.join(owned, (owned["i_shop"] == spans["s_shop"]) & (owned["i_name"] == spans["s_name"])
                       & (owned["d_month"] == spans["s_month"])
                       & (owned["delivery_day"] >= spans["s_rev"]) & (owned["delivery_day"] < spans["s_next"]),

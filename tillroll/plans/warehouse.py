@@ -94,19 +94,18 @@ def load_warehouse_job(wh, tables: dict[str, DataFrame]) -> DataFrame:
 def refresh_marts_job(wh, product: DataFrame, deliv: DataFrame) -> DataFrame:
     """Rebuild both marts from one snapshot of the inputs and publish each when complete.
 
-    The inputs are checkpointed once, so both marts see the same rows; each
-    mart becomes visible only after it is fully written, and a failure
+    The inputs are tables read from files.  Spark lists a table's files when
+    it is opened, so both marts see the same rows without a copy, each
+    reading only its columns.  A mart becomes visible only after it is fully written, and a failure
     leaves that mart's previous version in place.  A lock keeps one active
     run at a time.
     """
     from tillroll.plans.marts import build_dm_revizion, build_month_profit
     spark = product.sparkSession
     with wh.lock("dm_refresh"):
-        p = product.checkpoint(eager=True)
-        d = deliv.checkpoint(eager=True)
         counts = []
-        for name, result in (("dm_revizion", build_dm_revizion(p, d)),
-                             ("dm_month_profit", build_month_profit(p, d))):
+        for name, result in (("dm_revizion", build_dm_revizion(product, deliv)),
+                             ("dm_month_profit", build_month_profit(product, deliv))):
             wh.publish(name, result.mart)
             wh.publish(name + "_rejected", result.rejected)
             counts.append((name, wh.read(name).count()))
