@@ -78,15 +78,16 @@ def line_family(key: Column, keys: Column) -> Column:
     return F.xxhash64(least, greatest)
 
 
-def boilerplate(lines: DataFrame) -> DataFrame:
+def boilerplate(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     """(line_host, line_key) of the lines in too many documents of their host.
 
-    ``lines`` has host, key, family (see ``line_family``) and host_documents.
+    ``lines`` has host, key and family (see ``line_family``), ``hosts`` of_host and host_documents.
     """
     # distinct first: one very common line is then counted in many tasks
-    once = lines.groupBy("host", "key", "family").agg(F.max("host_documents").alias("host_documents"))
-    held = once.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"), F.max("host_documents").alias("host_documents"))
-    return (held.where((F.col("documents") > LINE_DOCUMENTS) & (F.col("documents") > LINE_SHARE * F.col("host_documents")))
+    once = lines.select("host", "key", "family").distinct()
+    held = once.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
+    # only the few lines that pass the first limit meet the size of their host
+    return (held.join(hosts, F.col("host") == F.col("of_host")).where(F.col("documents") > LINE_SHARE * F.col("host_documents"))
             .select(F.col("host").alias("line_host"), F.col("key").alias("line_key")))
 
 
@@ -101,7 +102,7 @@ def judge(docs: DataFrame) -> DataFrame:
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")).withColumnRenamed("host", "of_host")
     lines = (measured.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "host", F.array_sort(F.array_distinct("lines.key")).alias("keys"), F.explode("lines").alias("line"))
              .select("doc_id", "version", "host", line_family(F.col("line.key"), F.col("keys")).alias("family"), "line.key", "line.chars"))
-    common = boilerplate(lines.join(hosts, F.col("host") == F.col("of_host")))
+    common = boilerplate(lines, hosts)
     lost = (lines.join(common, (F.col("host") == F.col("line_host")) & (F.col("key") == F.col("line_key")))
             .groupBy("doc_id", "version").agg(F.sum("chars").alias("lost"), F.max("host").alias("lost_host"))
             .toDF("lost_id", "lost_version", "lost", "lost_host"))
