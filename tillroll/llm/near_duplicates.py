@@ -5,9 +5,11 @@
 2. Texts with equal sets form a class, which goes on as one; copies never meet as pairs.
 3. Classes that share a band are linked to the least of them.  The components of these links are
    the groups within which similar texts can lie.
-4. Groups are cut into blocks, and two blocks meet in one task at a time.  There, signatures rule
-   out most pairs, full sets decide on the rest, and only links that join something new are
-   returned, fewer than the block has texts.
+4. Groups are cut into blocks, each compared in a task of its own.  There, signatures rule out
+   most pairs, full sets decide on the rest, and only links that join something new are
+   returned, fewer than the block has texts.  A few pivots of a large group visit all of its
+   blocks, which connects near copies in linear time.  Only what is then still apart meets again,
+   two blocks at a time.
 5. The components of the confirmed links are the result.
 """
 
@@ -31,6 +33,8 @@ from tillroll.llm.frames import corpus_table, unused, written
 BANDS, ROWS = 40, 7
 #: Texts in a block at most, about.
 BLOCK = 512
+#: Members of a large group, about, that are compared with all others of it at once.
+PIVOTS = 16
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2 ** 64, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -135,37 +139,89 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tupl
     return links
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
-    """(a, b): links between alike classes, enough to connect all that are linked."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+def compared(docs: DataFrame, places: DataFrame, likeness: Likeness) -> DataFrame:
+    """(a, b): links between alike classes that share a cell, enough to connect all that are linked.
+
+    ``places`` has node, component, block and the block's cells, each a pair of blocks to compare.
+    """
+    names = ["node", "component", "block", "cells"]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 sets = [shingles(t, likeness.words).tobytes() for t in part.column(4).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(sets, pa.binary())],
-                                                 ["node", "component", "blocks", "block", "hashes"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(sets, pa.binary())], [*names, "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # the members are the small side; hashing them spares sorting the texts
-    found = (texts.join(members.hint("shuffle_hash"), F.col("doc_id") == F.col("node"))
-             .select("node", "component", "blocks", "block", "text")
-             .mapInArrow(hashed, "node long, component long, blocks int, block int, hashes binary"))
-    # a block meets every other one, and itself if it is the only one or by the pair with itself
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (found.withColumn("other", other)
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    found = texts.join(places, F.col("doc_id") == F.col("node")).select(*names, "text").mapInArrow(
+        hashed, "node long, component long, block string, cells array<struct<low:string,high:string>>, hashes binary")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.drop_duplicates("node")
         sets = [np.frombuffer(h, np.uint64) for h in cell["hashes"]]
         nodes = cell["node"].to_numpy()
-        links = linked(sets, cell["block"].to_numpy(), likeness.percent) if len(sets) > 1 else []
+        # a block compared with itself is one side, whatever block its pivots are from
+        sides = (cell["block"] == cell["low"]).to_numpy() | (cell["low"] == cell["high"]).to_numpy()
+        links = linked(sets, sides, likeness.percent) if len(sets) > 1 else []
         return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
 
-    return cells.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
+    return (found.select("node", "component", "block", F.explode("cells").alias("cell"), "hashes")
+            .select("node", "component", "block", "cell.low", "cell.high", "hashes")
+            .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
+
+
+def blocks_with_pivots(groups: DataFrame) -> DataFrame:
+    """The places of a first comparison: every block with itself and with its group's pivots.
+
+    Pivots are about ``PIVOTS`` members of each group of several blocks.  Blocks of near copies are
+    connected through them, at a cost in proportion to the group.
+    """
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("long").alias("blocks"))
+    blocks = F.col("blocks")
+    own = F.pmod(F.xxhash64("node"), blocks)
+    pivot = (blocks > 1) & (F.pmod(F.xxhash64(F.lit("pivot"), "node"), blocks * max(1, BLOCK // PIVOTS)) == 0)
+    met = F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))
+    cells = F.transform(met, lambda n: F.struct(n.cast("string").alias("low"), n.cast("string").alias("high")))
+    return groups.join(sizes, "component").select("node", "component", "blocks", own.cast("string").alias("block"), cells.alias("cells"))
+
+
+def blocks_still_apart(places: DataFrame, links: DataFrame) -> DataFrame:
+    """The places of a second comparison, for groups that ``links`` leave in several pieces.
+
+    A piece as large as a block has blocks of its own, which don't meet each other again; smaller
+    pieces share blocks.  All other blocks of a group meet in pairs.
+    """
+    pieces = connected_components(links).toDF("member", "piece")
+    named = written(places.join(pieces, F.col("node") == F.col("member"), "left")
+                    .select("node", "component", F.coalesce("piece", "node").alias("piece")), "pieces")
+    sizes = named.groupBy("component", "piece").agg(F.count(F.lit(1)).alias("size"))
+    several = sizes.groupBy("component").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > 1).select("component")
+    owner = F.when(F.col("size") >= BLOCK, F.col("piece").cast("string")).otherwise("small")
+    owners = sizes.join(several, "component").withColumn("owner", owner)
+    counts = owners.groupBy("component", "owner").agg(F.ceil(F.sum("size") / BLOCK).cast("long").alias("blocks"))
+    blocks = counts.select("component", "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("n")).select(
+        "component", "owner", F.concat_ws("/", "owner", F.col("n").cast("string")).alias("block"))
+    # pairs of blocks, not of documents
+    pairs = (blocks.toDF("component", "low_owner", "low").join(blocks.toDF("component", "high_owner", "high"), "component")
+             .where((F.col("low") <= F.col("high")) & ((F.col("low_owner") != F.col("high_owner")) | (F.col("low_owner") == "small"))))
+    cells = (pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+             .groupBy("component", "block").agg(F.collect_list(F.struct("low", "high")).alias("cells")))
+    block = F.concat_ws("/", "owner", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("string"))
+    return (named.join(owners.select("component", "piece", "owner"), ["component", "piece"]).join(counts, ["component", "owner"])
+            .withColumn("block", block).join(cells, ["component", "block"]).select("node", "component", "block", "cells"))
+
+
+def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
+    """(a, b): links between alike classes, enough to connect all that are linked."""
+    places = written(blocks_with_pivots(groups), "places")
+    # the places are the small side; hashing them spares sorting the texts
+    links = written(compared(docs, places.hint("shuffle_hash"), likeness), "links")
+    large = places.where(F.col("blocks") > 1)
+    if large.isEmpty():
+        return links
+    apart = written(blocks_still_apart(large, links), "places")
+    return links if apart.isEmpty() else links.union(compared(docs, apart, likeness))
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
