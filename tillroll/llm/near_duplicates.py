@@ -8,8 +8,9 @@
 4. Groups are cut into blocks, each compared in a task of its own.  There, signatures rule out
    most pairs, full sets decide on the rest, and only links that join something new are
    returned, fewer than the block has texts.  A few pivots of a large group visit all of its
-   blocks, which connects near copies in linear time.  Only what is then still apart meets again,
-   two blocks at a time.
+   blocks, which connects near copies in linear time.  What is then still apart meets again within
+   the bands that it shares, or all at once where that means fewer pairs.  So unlike texts that
+   chance bands chain together cost no more than these bands.
 5. The components of the confirmed links are the result.
 """
 
@@ -142,33 +143,31 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tupl
 def compared(docs: DataFrame, places: DataFrame, likeness: Likeness) -> DataFrame:
     """(a, b): links between alike classes that share a cell, enough to connect all that are linked.
 
-    ``places`` has node, component, block and the block's cells, each a pair of blocks to compare.
+    ``places`` has node and its cells.  A cell is a pair of blocks to compare, ``low`` and ``high``,
+    of one ``team``; ``first`` tells whether the node is in the first of the two.
     """
-    names = ["node", "component", "block", "cells"]
+    kind = "array<struct<team:bigint,low:string,high:string,first:boolean>>"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                sets = [shingles(t, likeness.words).tobytes() for t in part.column(4).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(sets, pa.binary())], [*names, "hashes"])
+                sets = [shingles(t, likeness.words).tobytes() for t in part.column(2).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(sets, pa.binary())], ["node", "cells", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.join(places, F.col("doc_id") == F.col("node")).select(*names, "text").mapInArrow(
-        hashed, "node long, component long, block string, cells array<struct<low:string,high:string>>, hashes binary")
+    found = texts.join(places, F.col("doc_id") == F.col("node")).select("node", "cells", "text").mapInArrow(
+        hashed, f"node long, cells {kind}, hashes binary")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.drop_duplicates("node")
         sets = [np.frombuffer(h, np.uint64) for h in cell["hashes"]]
         nodes = cell["node"].to_numpy()
-        # a block compared with itself is one side, whatever block its pivots are from
-        sides = (cell["block"] == cell["low"]).to_numpy() | (cell["low"] == cell["high"]).to_numpy()
-        links = linked(sets, sides, likeness.percent) if len(sets) > 1 else []
+        links = linked(sets, cell["first"].to_numpy(), likeness.percent) if len(sets) > 1 else []
         return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
 
-    return (found.select("node", "component", "block", F.explode("cells").alias("cell"), "hashes")
-            .select("node", "component", "block", "cell.low", "cell.high", "hashes")
-            .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
+    return (found.select("node", F.explode("cells").alias("cell"), "hashes").select("node", "cell.*", "hashes")
+            .groupBy("team", "low", "high").applyInPandas(compare, "a long, b long"))
 
 
 def blocks_with_pivots(groups: DataFrame) -> DataFrame:
@@ -182,37 +181,57 @@ def blocks_with_pivots(groups: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), blocks)
     pivot = (blocks > 1) & (F.pmod(F.xxhash64(F.lit("pivot"), "node"), blocks * max(1, BLOCK // PIVOTS)) == 0)
     met = F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))
-    cells = F.transform(met, lambda n: F.struct(n.cast("string").alias("low"), n.cast("string").alias("high")))
-    return groups.join(sizes, "component").select("node", "component", "blocks", own.cast("string").alias("block"), cells.alias("cells"))
+    cells = F.transform(met, lambda n: F.struct(
+        F.col("component").alias("team"), n.cast("string").alias("low"), n.cast("string").alias("high"), F.lit(True).alias("first")))
+    return groups.join(sizes, "component").select("component", "node", "blocks", cells.alias("cells"))
 
 
-def blocks_still_apart(places: DataFrame, links: DataFrame) -> DataFrame:
-    """The places of a second comparison, for groups that ``links`` leave in several pieces.
+def teams_still_apart(classes: DataFrame, places: DataFrame, links: DataFrame) -> DataFrame:
+    """(team, node, piece): who must meet again, as ``links`` leave groups of ``places`` in several pieces.
 
-    A piece as large as a block has blocks of its own, which don't meet each other again; smaller
-    pieces share blocks.  All other blocks of a group meet in pairs.
+    A team is all that share a band, unless the bands of a group hold more pairs than the whole
+    group; then the group is one team.  Of several bands that the same texts share, one is enough.
     """
     pieces = connected_components(links).toDF("member", "piece")
     named = written(places.join(pieces, F.col("node") == F.col("member"), "left")
-                    .select("node", "component", F.coalesce("piece", "node").alias("piece")), "pieces")
-    sizes = named.groupBy("component", "piece").agg(F.count(F.lit(1)).alias("size"))
-    several = sizes.groupBy("component").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > 1).select("component")
-    owner = F.when(F.col("size") >= BLOCK, F.col("piece").cast("string")).otherwise("small")
-    owners = sizes.join(several, "component").withColumn("owner", owner)
-    counts = owners.groupBy("component", "owner").agg(F.ceil(F.sum("size") / BLOCK).cast("long").alias("blocks"))
-    blocks = counts.select("component", "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("n")).select(
-        "component", "owner", F.concat_ws("/", "owner", F.col("n").cast("string")).alias("block"))
+                    .select("component", "node", F.coalesce("piece", "node").alias("piece")), "pieces")
+    banded = classes.join(named, F.col("class_id") == F.col("node")).select("component", F.explode("bands").alias("team"), "node", "piece")
+    pairs = F.pow(F.count(F.lit(1)), F.lit(2))
+    shared = banded.groupBy("component", "team").agg(
+        F.min("piece").alias("least"), F.max("piece").alias("most"), pairs.alias("pairs"), F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.bit_xor(F.xxhash64(F.lit("again"), "node")).alias("members_again")).where("least < most")
+    bands = written(shared.groupBy("component", "members", "members_again").agg(F.min("team").alias("team"), F.first("pairs").alias("pairs")), "bands")
+    costs = bands.groupBy("component").agg(F.sum("pairs").alias("by_band")).join(
+        named.groupBy("component").agg(pairs.alias("at_once")), "component")
+    by_band = bands.join(costs.where("by_band < at_once"), "component", "left_semi").select("team")
+    at_once = named.join(costs.where("by_band >= at_once"), "component", "left_semi")
+    return banded.join(by_band, "team").select("team", "node", "piece").union(at_once.select("component", "node", "piece"))
+
+
+def blocks_of_teams(members: DataFrame) -> DataFrame:
+    """The places of a second comparison, within each team of ``members`` (team, node, piece).
+
+    A piece as large as a block has blocks of its own, which don't meet each other again; smaller
+    pieces share blocks.  All other blocks of a team meet in pairs.
+    """
+    sizes = members.groupBy("team", "piece").agg(F.count(F.lit(1)).alias("size"))
+    owners = sizes.withColumn("owner", F.when(F.col("size") >= BLOCK, F.col("piece").cast("string")).otherwise("small"))
+    counts = owners.groupBy("team", "owner").agg(F.ceil(F.sum("size") / BLOCK).cast("long").alias("blocks"))
+    blocks = counts.select("team", "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("n")).select(
+        "team", "owner", F.concat_ws("/", "owner", F.col("n").cast("string")).alias("block"))
     # pairs of blocks, not of documents
-    pairs = (blocks.toDF("component", "low_owner", "low").join(blocks.toDF("component", "high_owner", "high"), "component")
+    pairs = (blocks.toDF("team", "low_owner", "low").join(blocks.toDF("team", "high_owner", "high"), "team")
              .where((F.col("low") <= F.col("high")) & ((F.col("low_owner") != F.col("high_owner")) | (F.col("low_owner") == "small"))))
+    cell = F.struct("team", "low", "high", (F.col("block") == F.col("low")).alias("first"))
     cells = (pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-             .groupBy("component", "block").agg(F.collect_list(F.struct("low", "high")).alias("cells")))
+             .groupBy("team", "block").agg(F.collect_list(cell).alias("cells")))
     block = F.concat_ws("/", "owner", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("string"))
-    return (named.join(owners.select("component", "piece", "owner"), ["component", "piece"]).join(counts, ["component", "owner"])
-            .withColumn("block", block).join(cells, ["component", "block"]).select("node", "component", "block", "cells"))
+    return (members.join(owners.select("team", "piece", "owner"), ["team", "piece"]).join(counts, ["team", "owner"])
+            .withColumn("block", block).join(cells, ["team", "block"])
+            .groupBy("node").agg(F.flatten(F.collect_list("cells")).alias("cells")))
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
+def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
     """(a, b): links between alike classes, enough to connect all that are linked."""
     places = written(blocks_with_pivots(groups), "places")
     # the places are the small side; hashing them spares sorting the texts
@@ -220,8 +239,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: Likeness) -> D
     large = places.where(F.col("blocks") > 1)
     if large.isEmpty():
         return links
-    apart = written(blocks_still_apart(large, links), "places")
-    return links if apart.isEmpty() else links.union(compared(docs, apart, likeness))
+    apart = written(teams_still_apart(classes, large, links), "teams")
+    return links if apart.isEmpty() else links.union(compared(docs, written(blocks_of_teams(apart), "places"), likeness))
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -235,7 +254,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     classes = written(sketched.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
         F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")), "classes")
     groups = written(candidate_groups(classes), "groups")
-    found = connected_components(confirmed_links(docs, groups, likeness))
+    found = connected_components(confirmed_links(docs, classes, groups, likeness))
     named = (classes.select("set_key", "class_id").join(found, F.col("class_id") == F.col("node"), "left")
              .select(F.col("set_key").alias("key"), F.coalesce("component", "class_id").alias("component")))
     joined = sketched.drop("bands").join(named, F.col("set_key") == F.col("key"), "left")
