@@ -201,6 +201,13 @@ def test_boilerplate_depletes_a_document(spark):
     assert all(got[i].kept for i in range(30)) and all(got[i].kept for i in range(32, 60))
 
 
+def test_pages_of_boilerplate_go(spark):
+    shared = "\n".join(f"menu{i} entry{i} of the shop" for i in range(40))
+    rows = [(i, "h", f"{shared}\npage{i}") for i in range(200)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, host string, text string")).collect()
+    assert len(got) == 200 and not any(r.kept or r.base_failed for r in got)
+
+
 def cheapest(roles):
     """The least repair cost by trying every sequence of states."""
     best = {chat.START: 0}

@@ -5,9 +5,8 @@ The others look across documents.  Every normalised line is hashed and the diffe
 its host that hold it are counted.  Lines in more of them than the limits allow are boilerplate
 and are removed, and a document of which too little is left is rejected.
 
-Copies of one document must not make its lines look like boilerplate.  So documents that hold a
-line count once if the least and the greatest hash of their other lines are equal, as they are in
-most copies.
+Copies of one document must not make its lines look like boilerplate.  So documents of equal text
+count once, both among those that hold a line and among all of their host.
 """
 
 from __future__ import annotations
@@ -70,21 +69,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
         repeated.cast("long").alias("n_repeat_words"), keys.alias("lines"))
 
 
-def line_family(key: Column, keys: Column) -> Column:
-    """What copies of a document have in common besides line ``key``; ``keys`` are its sorted line hashes."""
-    last = F.size(keys) - 1
-    least = F.when(F.get(keys, F.lit(0)) == key, F.get(keys, F.lit(1))).otherwise(F.get(keys, F.lit(0)))
-    greatest = F.when(F.get(keys, last) == key, F.get(keys, last - 1)).otherwise(F.get(keys, last))
-    return F.xxhash64(least, greatest)
-
-
 def boilerplate(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     """(line_host, line_key) of the lines in too many documents of their host.
 
-    ``lines`` has host, key and family (see ``line_family``), ``hosts`` of_host and host_documents.
+    ``lines`` has host, key and version (the hash of the whole text), ``hosts`` of_host and host_documents.
     """
     # distinct first: one very common line is then counted in many tasks
-    once = lines.select("host", "key", "family").distinct()
+    once = lines.select("host", "key", "version").distinct()
     held = once.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
     # only the few lines that pass the first limit meet the size of their host
     return (held.join(hosts, F.col("host") == F.col("of_host")).where(F.col("documents") > LINE_SHARE * F.col("host_documents"))
@@ -99,9 +90,9 @@ def judge(docs: DataFrame) -> DataFrame:
     host.  Rows that repeat an id and a text share one result, and extra columns are ignored.
     """
     measured = written(text_measures(docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), "text")), "measures")
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")).withColumnRenamed("host", "of_host")
-    lines = (measured.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "host", F.array_sort(F.array_distinct("lines.key")).alias("keys"), F.explode("lines").alias("line"))
-             .select("doc_id", "version", "host", line_family(F.col("line.key"), F.col("keys")).alias("family"), "line.key", "line.chars"))
+    hosts = measured.select("host", "version").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")).withColumnRenamed("host", "of_host")
+    lines = (measured.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "host", F.explode("lines").alias("line"))
+             .select("doc_id", "version", "host", "line.key", "line.chars"))
     common = boilerplate(lines, hosts)
     lost = (lines.join(common, (F.col("host") == F.col("line_host")) & (F.col("key") == F.col("line_key")))
             .groupBy("doc_id", "version").agg(F.sum("chars").alias("lost"), F.max("host").alias("lost_host"))
