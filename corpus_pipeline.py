@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of the mixed documents."""
-    return bpe.token_digests(docs, bpe.read_ranks(f"{tokenizer_folder()}/{bpe.RANK_FILE}"))
+    """Token ids of the mixed documents, with the text that they decode to."""
+    return bpe.encoded_documents(docs, bpe.read_ranks(f"{tokenizer_folder()}/{bpe.RANK_FILE}"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tillroll.llm import bpe, chat, components, lines, mixing, near_duplicates, packing, quality_rules, resampling, top_k, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,6 +75,12 @@ def test_tokens_round_trip(docs, texts, tokens):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_pipeline_ends_in_token_ids(spark, docs, texts, tokens):
+    reference = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    rows = corpus_pipeline.encode_tokens(spark, docs, "").collect()
+    assert {r.doc_id: (r.ids, r.text) for r in rows} == {i: (reference.encode_ordinary(t or ""), t or "") for i, t in enumerate(texts)}
+
+
 def test_packing_is_lossless(docs, texts, tokens):
     encoder = bpe.loaded(bpe.piece_model(tokens))
     found = defaultdict(dict)

@@ -123,26 +123,41 @@ def texts_of(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[tup
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
-def token_digests(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): number of tokens, digest of the ids, digest of the decoded bytes.
+def encoded_documents(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, the token ids of the whole text, and the text decoded from them.
 
     A null text counts as empty.  Rows are independent: repeated rows repeat their result, a null
     doc_id stays null, other columns are ignored, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(piece_model(tokens))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(shared.value, pattern)
         for doc_ids, texts in texts_of(batches):
             encoded = bpe.encode_all([t or "" for t in texts])
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
             yield pa.RecordBatch.from_arrays([
                 pa.array(doc_ids, pa.int64()),
-                pa.array([len(ids) // 4 for ids in encoded], pa.int64()),
-                pa.array([hashlib.sha256(ids).hexdigest() for ids in encoded], pa.string()),
-                pa.array([hashlib.sha256(bpe.decode(ids)).hexdigest() for ids in encoded], pa.string()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4"))),
+                pa.array([bpe.decode(ids) for ids in encoded], pa.string()),
+            ], ["doc_id", "ids", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, text string")
+
+
+def token_digests(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Per row of ``encoded_documents``: number of tokens, digest of the ids, digest of the decoded bytes."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [row.values.to_numpy().astype("<u4", copy=False) for row in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([len(row) for row in ids], pa.int64()),
+                pa.array([hashlib.sha256(row.tobytes()).hexdigest() for row in ids], pa.string()),
+                pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in batch.column(2)], pa.string()),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(digest, _SCHEMA)
+    return encoded_documents(docs, tokens, pattern).mapInArrow(digest, _SCHEMA)
 
 
 def run_token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
