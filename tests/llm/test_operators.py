@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -255,6 +256,30 @@ def test_learnt_verdicts(spark, data_dir, run, label):
     assert hit[1] > 0.75 if label == "toxic" else hit[0] > 0.9
 
 
+def test_toxicity_compares_whole_texts(spark):
+    """Scores equal brute force over all words, and a copy of an example of rare words has its label."""
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rng.choices(letters, k=4)) for _ in range(300)]
+    known = [i for i in range(700) if zlib.crc32(str(i).encode()) % 5]
+    table = {i: " ".join(rng.choices(words[:250], k=rng.randrange(5, 40))) for i in known}
+    rare = "these made up words stand nowhere else"
+    table |= {known[0]: rare, 1000: rare, 1001: " ".join(words[200:]), 1002: "unheard of", 1003: None, 1004: rare + " but here"}
+    labels = {i: int(i == known[0]) for i in known}
+    got = {r.doc_id: r for r in toxicity.score_by_examples(
+        spark.createDataFrame(list(table.items()), "doc_id long, text string"), spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")).collect()}
+    assert got[1000].predicted == 1 and got[1000].evidence == [known[0]]
+    counts = {i: Counter((t or "").split()) for i, t in table.items()}
+    held = Counter(w for c in counts.values() for w in c)
+    vectors = {i: {w: (1 + np.log(n)) * (np.log((len(table) + 1) / (held[w] + 1)) + 1e-3) for w, n in c.items()} for i, c in counts.items()}
+    length = {i: np.sqrt(sum(x * x for x in v.values())) for i, v in vectors.items()}
+    rate = 1.5 / (len(known) + 1)
+    for i in [*known[:50], 1000, 1001, 1002, 1004]:
+        near = sorted(((sum(x * vectors[e].get(w, 0) for w, x in vectors[i].items()) / length[i] / length[e], labels[e]) for e in known), reverse=True)[:toxicity.NEIGHBOURS]
+        votes = [(min(1, c * c) / (1.05 - min(1, c * c)), y) for c, y in near]
+        assert got[i].score == pytest.approx((sum(v * y for v, y in votes) + 0.5 * rate) / (sum(v for v, _ in votes) + 0.5), rel=1e-3)
+
+
 def test_empty_tables(docs, tokens):
     none = docs.limit(0)
     labels = docs.sparkSession.createDataFrame([], "doc_id long, toxic int, quality int")
