@@ -177,14 +177,34 @@ def test_source_mix(docs, texts):
         left -= sum(3 * own[s] for s in full)
         free = free - full if full else set()
     for s, found in by_source.items():
-        assert found[0].target == pytest.approx(target[s]) and abs(sum(r.taken for r in found) - target[s]) <= 1
+        assert found[0].target == pytest.approx(target[s])
+        assert all(r.taken % max(1, r["size"]) == 0 for r in found)
+    # sources end at a document border; one source of this table holds a text of half its words
+    assert abs(sum(r.taken for r in rows) - sum(sizes.values())) <= max(sizes.values()) / 2
     mixed = defaultdict(int)
     for r in mixing.mixed_documents(docs).collect():
-        assert texts[r.doc_id].startswith(r.text)
+        assert texts[r.doc_id] == r.text
         mixed[r.doc_id] += len(WORD.findall(r.text))
     assert mixed == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+def test_mix_keeps_documents_whole(spark):
+    """Sources end next to their targets, whole documents only, those without an id or with a repeated one too."""
+    rng = random.Random(9)
+    rows = [(i, prose(rng, rng.randrange(1, 40)), "abc"[min(2, rng.randrange(5))]) for i in range(600)]
+    rows += [(None, "no id here", "a"), (None, "nor is there one here", None), (7, "another text of a known id", "b"), rows[5], rows[5]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(r.doc_id, r.text) for r in mixing.mixed_documents(table).collect()} <= {(i, t) for i, t, _ in rows}
+    found = mixing.mix(table).collect()
+    assert len(found) == len(rows)
+    taken, targets = Counter(), {}
+    for r in found:
+        taken[r.source] += r.taken
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - target) < 80 for s, target in targets.items()) and set(targets) == {"a", "b", "c", None}
+    assert sum(r.taken for r in found if r.doc_id is None) > 0 and len({r.taken for r in found if (r.doc_id, r["size"]) == (5, len(rows[5][1].split()))}) == 1
+
+
 def test_quality_rules(docs, texts):
     for r in quality_rules.judge(docs.withColumnRenamed("source", "host")).collect():
         text = texts[r.doc_id] or ""

@@ -1,14 +1,15 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 All sources send at once, each in proportion to its weight.  A source sends its documents in
-shuffled order and starts over when it is through, up to ``EPOCHS`` times.  A copy of a document
-is sent when the virtual time reaches the source's words so far divided by its weight, the
-copy's virtual finish time.  Sorting all copies by it gives the mix, which ends when the total
-budget is used up: at one virtual time for all sources, in the middle of at most one document for
-each.
-
-No source's running total is taken in one task: documents fall into slots by a hash of their id,
-slots are added up first, and only the order within a slot needs a window.
+shuffled order and starts over when it is through, up to ``EPOCHS`` times.  A copy of a document has a
+virtual finish time: the source's words so far divided by its weight.  All copies of all sources
+are range-sorted by it, and the mix ends where the running total reaches the budget, the sum of
+all words.  Only whole documents are sent.  A copy counts from the time at which half of it is
+sent, so every source ends at the document border next to its target.
+
+No running total is taken in one task.  Within a source, documents fall into slots by a hash of
+their id, slots are added up first, and only the order within a slot needs a window.  Over all
+copies, sorted partitions are added up, and only the one in which the budget ends needs a window.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tillroll.llm.frames import corpus_table, unused, written
 EPOCHS = 3
 SEED = 11
 #: Documents in a slot of one source, about.
-SLOT_ROWS = 50_000
+SLOT_ROWS = 10_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -54,56 +55,84 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("source", "source_size", "weight", "target"))
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """What the mix takes of every row of ``docs`` (doc_id, source, text).
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, source, size, rows): equal rows of ``docs`` once; ``version`` tells texts of one id apart."""
+    text, source = F.col("text"), F.col("source").cast("string")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(source, text).alias("version"), source.alias("source"), word_count(text).alias("size"))
+    return found.groupBy("doc_id", "version", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
 
-    Returns doc_id, source, size (words), source_size, target, taken (words, repeats counted) and
-    finish (virtual time at which its first copy is through).  Empty and null texts have size 0 and nothing
-    taken.  Rows that repeat an id count as documents of their own.  Extra columns are ignored.
-    """
-    sized = written(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                                word_count(F.col("text")).alias("size")), "sizes")
-    slots = max(1, sized.count() // SLOT_ROWS)
-    placed = sized.withColumn("turn", F.xxhash64(F.lit(SEED), "doc_id")).withColumn("slot", F.pmod("turn", F.lit(slots)))
-    by_slot = placed.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
-    targets = source_targets(by_slot.groupBy("source").agg(F.sum("slot_size").alias("source_size")))
+
+def all_copies(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every document ``EPOCHS`` times with its virtual ``time``, and the targets of all sources."""
+    slots = max(1, sizes.count() // SLOT_ROWS)
+    words = F.col("size") * F.col("rows")
+    placed = sizes.withColumn("turn", F.xxhash64(F.lit(SEED), "doc_id", "version")).withColumn("slot", F.pmod("turn", F.lit(slots)))
+    by_slot = placed.groupBy("source", "slot").agg(F.sum(words).alias("slot_size"))
+    targets = written(source_targets(by_slot.groupBy("source").agg(F.sum("slot_size").alias("source_size"))), "targets")
     earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (by_slot.withColumn("before", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)))
-               .withColumnRenamed("source", "of").withColumnRenamed("slot", "at"))
+               .select(F.col("source").alias("of"), F.col("slot").alias("at"), "before"))
     offsets = offsets.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source")
-    in_slot = Window.partitionBy("source", "slot").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = placed.withColumn("through", F.sum("size").over(in_slot))
-    joined = ordered.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("at")))
-    sent = F.floor("target")
-    through = F.col("before") + F.col("through")
-    rounds = F.when(F.col("source_size") > 0, F.floor(sent / F.col("source_size"))).otherwise(0)
-    last = F.greatest(F.lit(0), F.least(F.col("size"), sent - rounds * F.col("source_size") - through + F.col("size")))
-    return joined.select("doc_id", "source", "size", "source_size", "target",
-                         (rounds * F.col("size") + last).cast("long").alias("taken"),
-                         (through / F.col("weight")).alias("finish"),
-                         (F.col("source_size") / F.col("weight")).alias("round_time"))
+    in_slot = Window.partitionBy("source", "slot").orderBy("turn", "doc_id", "version").rowsBetween(Window.unboundedPreceding, 0)
+    joined = placed.withColumn("through", F.sum(words).over(in_slot)).join(
+        offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("at"))).where("size > 0")
+    half = F.col("before") + F.col("through") - words / 2
+    copies = joined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(EPOCHS - 1))))
+    return copies.select("doc_id", "version", words.alias("words"), ((half + F.col("copy") * F.col("source_size")) / F.col("weight")).alias("time")), targets
+
+
+def sent_copies(copies: DataFrame, budget: int) -> DataFrame:
+    """The first of ``copies`` by time, up to the one in whose middle their words reach ``budget``."""
+    order = ["time", "doc_id", "version"]
+    ranged = written(copies.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "copies")
+    # one row for each partition
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("part").agg(F.sum("words").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    last = ends.where(F.col("before") < budget).agg(F.max("part").alias("part"), F.max("before").alias("before")).first()
+    if last["part"] is None:
+        return ranged.limit(0).drop("part")
+    running = F.sum("words").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    ending = ranged.where(F.col("part") == last["part"]).withColumn("running", running + last["before"])
+    return ranged.where(F.col("part") < last["part"]).drop("part").union(
+        ending.where(F.col("running") - F.col("words") / 2 <= budget).drop("part", "running"))
+
+
+def mixed_sizes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sizes, targets, and (doc_id, version, times): when the mix takes a document."""
+    sizes = written(document_sizes(docs), "sizes")
+    copies, targets = all_copies(sizes)
+    budget = targets.agg(F.sum("source_size")).first()[0] or 0
+    times = sent_copies(copies, budget).groupBy("doc_id", "version").agg(F.collect_list("time").alias("times"))
+    return sizes, targets, written(times.toDF("taken_id", "taken_version", "times"), "taken")
+
+
+def mix(docs: DataFrame) -> DataFrame:
+    """What the mix takes of every row of ``docs`` (doc_id, source, text).
+
+    Returns doc_id, source, size (words), source_size, target and taken (words, repeats counted), a multiple of size.
+    Empty and null texts have size 0 and nothing taken.  Rows without id count as documents of
+    their own, as do rows that repeat an id with another text; equal rows are taken equally often.
+    Extra columns are ignored.
+    """
+    sizes, targets, taken = mixed_sizes(docs)
+    rows = sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("version") == F.col("taken_version")), "left")
+    targets = targets.withColumnRenamed("source", "of")
+    return (rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+            .select("doc_id", "source", "size", "source_size", "target",
+                    (F.col("size") * F.coalesce(F.size("times"), F.lit(0))).cast("long").alias("taken")))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: the columns of ``docs``, a row for each copy taken, in order of virtual finish time.
+    """The mix itself: the columns of ``docs``, a whole row for each copy taken, in order of virtual time.
 
-    The copy that a source is sending when the budget ends is cut after its last word taken.
-    Rows that share an id are all taken as often as the one taken most.
+    Texts without words are not in it.  ``mix`` says how odd rows count.
     """
-    taken = mix(docs).where(F.col("taken") > 0).groupBy("doc_id").agg(
-        F.max(F.struct("taken", "size", "finish", "round_time")).alias("mix"))
-    key, info, copy = unused(docs, "mixed_id"), unused(docs, "mix"), unused(docs, "copy")
-    whole = docs.join(taken.toDF(key, info), F.col("doc_id") == F.col(key))
-    size, words = F.col(f"{info}.size"), F.col(f"{info}.taken")
-    copies = whole.withColumn(copy, F.explode(F.sequence(F.lit(0), F.ceil(words / size).cast("int") - 1)))
-    left = (words - F.col(copy) * size).cast("int")
-    # each piece is a word with the blanks behind it; blanks at the start are a piece of their own
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])")
-    leading = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")
-    cut = F.when(left < size, F.array_join(F.slice(pieces, F.lit(1), left + leading), "")).otherwise(F.col("text"))
-    finish = F.col(f"{info}.finish") + F.col(copy) * F.col(f"{info}.round_time")
-    ordered = copies.repartitionByRange(finish, "doc_id").sortWithinPartitions(finish, "doc_id")
-    return ordered.select(*[cut.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    taken = mixed_sizes(docs)[2]
+    key, version, times, time = (unused(docs, name) for name in ("mixed_id", "mixed_version", "times", "time"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(key)) & (F.xxhash64(F.col("source").cast("string"), "text") == F.col(version))
+    copies = docs.join(taken.toDF(key, version, times), same).select(*docs.columns, F.explode(times).alias(time))
+    return copies.repartitionByRange(time, "doc_id").sortWithinPartitions(time, "doc_id").select(*docs.columns)
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
