@@ -9,10 +9,14 @@ Turns are range-partitioned and sorted by conversation and turn.  A conversation
 one range into the next is solved in pieces: each piece first gives the cheapest cost between any
 two states, which is enough to choose the states at the borders; the pieces are then repaired
 between these.  So no conversation is too long for a task.
+
+A text may hold the markers that open and close turns.  There they get a backslash behind the
+``<``, one more than they have, so that no text can pose as a turn and ``plain`` finds it again.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,6 +32,9 @@ from tillroll.session import ensure_checkpoint_dir
 MERGE, INSERT, RELABEL = 1, 2, 3
 OPEN, CLOSE = "<|im_start|>{role}\n", "<|im_end|>\n"
 
+_MARKER = re.compile(r"<(\\*\|im_(?:start|end)\|>)")
+_ESCAPED = re.compile(r"<\\(\\*\|im_(?:start|end)\|>)")
+
 START = "start"
 #: Which turns may follow each state; a state is the role of the last turn.
 NEXT = {START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
@@ -35,6 +42,16 @@ STATES = tuple(NEXT)
 ENDS = ("user", "assistant")
 
 
+def escaped(text: str | None) -> str:
+    """A turn's text as it is rendered."""
+    return _MARKER.sub(r"<\\\1", text or "")
+
+
+def plain(rendered: str) -> str:
+    """The text that ``escaped`` was given."""
+    return _ESCAPED.sub(r"<\1", rendered)
+
+
 def _way(state: str, role: str) -> tuple[str, ...] | None:
     """The fewest empty turns after ``state`` that allow a turn of ``role``."""
     ways = [((), state)]
@@ -160,13 +177,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
     One row for each turn: conv_id, place (from 0), turn, role (after the repair), repair (keep,
     merge, relabel or insert), inserted (roles of the empty turns put before it) and rendered.
     The ``rendered`` strings of a conversation, joined by place, are its formatted text.  Equal
-    rows are one turn.  Turns with equal or null numbers follow in the order of role and text,
-    null numbers last.  A null text is empty; a null or unknown role is always relabelled; turns without a
-    conv_id form one conversation.
+    rows with a turn number are one turn, as copies of a row are; without a number, each is a turn of its own.
+    Turns with equal or null numbers follow in the order of role and text, null numbers last.  A null
+    text is empty; a null or unknown role is always relabelled; turns without a conv_id form one conversation.
     """
     ensure_checkpoint_dir(turns.sparkSession)
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "text"]
-    known = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").distinct()
+    known = (turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+             .groupBy("conv_id", "turn", "role", "text").agg(F.count(F.lit(1)).cast("int").alias("rows"))
+             .withColumn("row", F.explode(F.sequence(F.lit(1), F.when(F.col("turn").isNull(), F.col("rows")).otherwise(1))))
+             .drop("rows", "row"))
     # the checkpoint keeps the ranges as they are, also when a task is run again
     ranges = known.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     costs = ranges.mapInArrow(_piece_costs, "range int, conv_id long, turns long, before string, after string, cost long")
@@ -182,9 +202,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
             for i, ((_, turn, _, text), (role, what, inserted)) in enumerate(zip(piece, repairs)):
                 empty = "".join(OPEN.format(role=r) + CLOSE for r in inserted)
                 if what == "merge":
-                    shown = "\n" + (text or "")
+                    shown = "\n" + escaped(text)
                 else:
-                    shown = (CLOSE if earlier + i else "") + empty + OPEN.format(role=role) + (text or "")
+                    shown = (CLOSE if earlier + i else "") + empty + OPEN.format(role=role) + escaped(text)
                 if last and i == len(piece) - 1:
                     shown += CLOSE + (OPEN.format(role="user") + CLOSE if role not in ENDS else "")
                 out.append((conversation, earlier + i, turn, role, what, list(inserted), shown))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import corpus_table, written
+from tillroll.llm.frames import corpus_table, unused, written
 
 #: A line is boilerplate if more documents of its host hold it than both of these.
 LINE_DOCUMENTS, LINE_SHARE = 10, 0.01
@@ -26,6 +26,11 @@ _BLANKS = r"[\x20\x09-\x0D]+"
 _BLANK_CHARACTERS = " \t\n\x0b\x0c\r"
 
 
+def line_key(line: Column) -> Column:
+    """The hash of a line without the blanks at its ends, in lower case."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(_BLANK_CHARACTERS))))
+
+
 def _joined(hashes: Column, distance: int) -> Column:
     """Each hash combined with the one ``distance`` further on."""
     return F.zip_with(hashes, F.slice(hashes, F.lit(distance + 1), F.greatest(F.size(hashes), F.lit(0))), lambda a, b: F.xxhash64(a, b))
@@ -60,8 +65,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     steps = F.zip_with("places", F.slice("places", F.lit(2), F.size("places")),
                        lambda here, there: F.coalesce(F.least(there - here, F.lit(WINDOW)), F.lit(WINDOW)))
     repeated = F.when(F.col("places").isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), lambda total, n: total + n))
-    keys = F.transform("full_lines", lambda line: F.struct(
-        F.xxhash64(F.lower(F.btrim(line, F.lit(_BLANK_CHARACTERS)))).alias("key"), F.length(line).alias("chars")))
+    keys = F.transform("full_lines", lambda line: F.struct(line_key(line).alias("key"), F.length(line).alias("chars")))
     return places.select(
         "doc_id", "host", "version", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
@@ -82,28 +86,53 @@ def boilerplate(lines: DataFrame, hosts: DataFrame) -> DataFrame:
             .select(F.col("host").alias("line_host"), F.col("key").alias("line_key")))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """The measures and the verdict for every row of ``docs`` (doc_id, host, text).
-
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, left
-    (share of characters outside boilerplate, null without lines) and kept.  Null hosts are one
-    host.  Rows that repeat an id and a text share one result, and extra columns are ignored.
-    """
+def measured_with_boilerplate(docs: DataFrame) -> DataFrame:
+    """``text_measures`` with ``lost`` (characters in boilerplate lines) and ``common`` (the keys of these lines)."""
     measured = written(text_measures(docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), "text")), "measures")
     hosts = measured.select("host", "version").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")).withColumnRenamed("host", "of_host")
-    lines = (measured.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "host", F.explode("lines").alias("line"))
+    lines = (measured.dropDuplicates(["doc_id", "host", "version"]).select("doc_id", "version", "host", F.explode("lines").alias("line"))
              .select("doc_id", "version", "host", "line.key", "line.chars"))
     common = boilerplate(lines, hosts)
     lost = (lines.join(common, (F.col("host") == F.col("line_host")) & (F.col("key") == F.col("line_key")))
-            .groupBy("doc_id", "version").agg(F.sum("chars").alias("lost"), F.max("host").alias("lost_host"))
-            .toDF("lost_id", "lost_version", "lost", "lost_host"))
+            .groupBy("doc_id", "version", "host").agg(F.sum("chars").alias("lost"), F.collect_set("key").alias("common"))
+            .withColumnsRenamed({"doc_id": "lost_id", "version": "lost_version", "host": "lost_host"}))
+    same = (F.col("doc_id").eqNullSafe(F.col("lost_id")) & (F.col("version") == F.col("lost_version")) & (F.col("host") == F.col("lost_host")))
+    return measured.join(lost, same, "left").drop("lost_id", "lost_version", "lost_host")
+
+
+def verdicts(measured: DataFrame) -> DataFrame:
+    """``measured`` with base_failed, left and kept, as ``judge`` describes them."""
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line.chars)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     left = 1 - F.coalesce("lost", F.lit(0)) / F.when(chars > 0, chars)
-    joined = measured.join(lost, F.col("doc_id").eqNullSafe(F.col("lost_id")) & (F.col("version") == F.col("lost_version")), "left")
-    return joined.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        left.alias("left"), (~failed & (F.coalesce(left, F.lit(1.0)) >= LEAST_LEFT)).alias("kept"))
+    return measured.withColumns({"base_failed": failed, "left": left}).withColumn(
+        "kept", ~F.col("base_failed") & (F.coalesce("left", F.lit(1.0)) >= LEAST_LEFT))
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """The measures and the verdict for every row of ``docs`` (doc_id, host, text).
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, left
+    (share of characters outside boilerplate, null without lines) and kept.  Null hosts are one
+    host.  Rows that repeat an id and a text share one result, and extra columns are ignored.
+    """
+    return verdicts(measured_with_boilerplate(docs)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "left", "kept")
+
+
+def cleaned_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, host, text) that ``judge`` keeps, without the boilerplate lines in their texts.
+
+    All columns stay, and so do all other lines, blank ones included.
+    """
+    names = [unused(docs, name) for name in ("kept_id", "kept_version", "kept_host", "common")]
+    kept_id, version, host, common = names
+    kept = verdicts(measured_with_boilerplate(docs)).where("kept").select("doc_id", "version", "host", "common").distinct().toDF(*names)
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col(kept_id)) & (F.xxhash64("text") == F.col(version))
+            & (F.coalesce("host", F.lit("")) == F.col(host)))
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(common, line_key(line))), "\n")
+    text = F.when(F.col(common).isNull(), F.col("text")).otherwise(rest)
+    return docs.join(kept, same).select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

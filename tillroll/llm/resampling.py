@@ -114,7 +114,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, name: str = "log_weight") -
 
 def noisy_weight(name: str = "log_weight") -> Column:
     """Log weight plus Gumbel noise that depends on the id alone, so reruns agree."""
-    uniform = (F.pmod(F.xxhash64(F.lit(SEED), F.col("doc_id")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(F.lit(SEED), F.col("doc_id").cast("long")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return F.col(name) - F.log(-F.log(uniform))
 
 
