@@ -39,8 +39,7 @@ def test_insert_waits_for_a_delete(spark, wh):
     insert = threading.Thread(target=V.insert_job, args=(wh, _payloads(spark, (2, "write", f"[{TWO}]"))))
     with wh.lock(V.VISITS):
         insert.start()
-        kept = V.current_visits(wh).filter("product_id <> 31")
-        wh.publish(V.VISITS, {V.ROWS: kept}, keep_parts=True)
+        V.change_visits(wh, "delete", {}, left=V.stored_visits(wh).filter("product_id <> 31"))
     insert.join()
     assert sorted(r.product_id for r in V.current_visits(wh).collect()) == [32, 40]
     assert V.insert_job(wh, _payloads(spark, (2, "write", f"[{TWO}]"))).count() == 0
@@ -121,20 +120,66 @@ def test_loading_is_strict(spark, warehouse_root, change):
 
 
 @pytest.mark.parametrize("job", [V.delete_job, V.apply_job])
-def test_delete_leaves_other_files(spark, wh, job):
-    """Only the file that holds a deleted visit is rewritten; all other rows keep their file."""
+def test_delete_leaves_other_months(spark, wh, job):
+    """Only partitions that lose a visit are rewritten; all other rows keep their file."""
 
     def files():
-        rows = wh.read(V.VISITS, V.ROWS).select("product_id", "_metadata.file_name").collect()
-        return {r.product_id: r.file_name for r in rows}
+        return {r.product_id: r.file_name for r in V.stored_visits(wh).select("product_id", "_metadata.file_name").collect()}
 
-    V.insert_job(wh, _payloads(spark, (1, "write", f"[{TWO}]")))
+    later = TWO.replace("2023-05-02", "2023-06-02")
+    V.insert_job(wh, _payloads(spark, (1, "write", f"[{later}]")))
     before = files()
     job(wh, _payloads(spark, (2, "delete", f"[{ONE}]")))
     after = files()
-    assert sorted(after) == [32, 40] and after[32] == before[32]
-    # the kept file is found again by the next delete, and by a publish that carries the part over
-    wh.publish(V.VISITS, {}, keep_parts=True)
-    assert sorted(files()) == [32, 40]
-    job(wh, _payloads(spark, (3, "delete", f"[{TWO}]")))
-    assert sorted(files()) == [40] and V.applied_ledger(wh).count() == 3
+    assert sorted(after) == [32, 40] and after[32] == before[32] and after[40] != before[40]
+    # a month that loses all its visits
+    job(wh, _payloads(spark, (3, "delete", f"[{later}]")))
+    assert files() == {40: after[40]} and V.applied_ledger(wh).count() == 3
+    job(wh, _payloads(spark, (2, "delete", f"[{ONE}]"), (3, "delete", f"[{later}]")))
+    assert files() == {40: after[40]}
+
+
+def test_month_report(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    V.init_visits(wh, spark.createDataFrame([
+        (1, 31, DAY, 7.5, 8, 2), (2, 31, DAY, 7.5, 8, 2), (3, 40, DAY, 1.0, 8, 2), (4, 40, dt.date(2023, 6, 1), 1.0, 8, 2),
+        (5, 32, dt.date(2023, 7, 1), 9.0, 8, 2), (6, 31, None, 7.5, 8, 2)], schemas.VISITS))
+    payloads = _payloads(spark, (1, "delete", f"[{ONE},{ONE}]"), (2, "write", f"[{TWO}]"), (3, "delete", "[1]"),
+                         (4, "delete", f"[{TWO.replace('05-02', '07-01')}]"))
+    want = [(None, 1, 0, 1, False), (dt.date(2023, 5, 1), 3, 2, 1, True), (dt.date(2023, 6, 1), 1, 0, 1, False), (dt.date(2023, 7, 1), 1, 1, 0, True)]
+    got = V.month_partitions_job(wh, payloads).collect()
+    assert sorted(map(tuple, got), key=lambda r: (r[0] is not None, r[0])) == want
+    assert [r.payload_id for r in V.rejected_payloads(wh).collect()] == [3]
+    assert not any(r.rewritten for r in V.month_partitions_job(wh, payloads).collect())
+
+
+def test_broken_off_changes(spark, wh, monkeypatch):
+    """Rows without a committed ledger are not read; a delete that broke off after its commit is done by the next writer."""
+
+    def breaks(*_):
+        raise OSError("made-up failure")
+
+    write, delete = _payloads(spark, (1, "write", f"[{TWO}]")), _payloads(spark, (2, "delete", f"[{ONE}]"))
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(wh, "append", breaks)
+        V.insert_job(wh, write)
+    assert sorted(r.product_id for r in V.current_visits(wh).collect()) == [31, 40]
+    assert V.insert_job(wh, write).count() == 1
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(wh, "replace_partitions", breaks)
+        V.delete_job(wh, delete)
+    assert V.delete_job(wh, delete).count() == 0
+    assert sorted(r.product_id for r in V.current_visits(wh).collect()) == [32, 40] and not wh.begun(V.VISITS)
+
+
+def test_writers_of_the_config_log_wait(spark, warehouse_root):
+    """A start-up version and patches at the same time never share an id."""
+    wh = Warehouse(spark, warehouse_root)
+    C.init_config_log(wh, C.default_version(spark, 1, TS))
+    patches = spark.createDataFrame([(i, TS + dt.timedelta(days=1), '{"gen_records": %d}' % i) for i in range(1, 6)], schemas.CONFIG_PATCHES)
+    start = threading.Thread(target=C.config_init_job, args=(wh, TS + dt.timedelta(days=2)))
+    start.start()
+    C.config_patch_job(wh, patches)
+    start.join()
+    ids = [r.id for r in C.config_log(wh).collect()]
+    assert len(ids) == 7 and len(set(ids)) == 7

@@ -203,6 +203,11 @@ def fill_pool(wh, pool: DataFrame, key: str) -> None:
 
 def draw_job(wh, n: int | None, seed: int | str, run_id: str) -> DataFrame:
     """Draw, stage and remove one batch from the live pool; a replay returns the same batch."""
+    with wh.lock(POOL, WRITER_WAIT):
+        return _draw_batch(wh, n, seed, run_id)
+
+
+def _draw_batch(wh, n: int | None, seed: int | str, run_id: str) -> DataFrame:
     if not wh.has_append(POOL, run_id):
         wh.append(POOL, {DRAWN: draw(live_pool(wh), n, seed)}, run_id)
     return wh.read_append(POOL, run_id, DRAWN)
@@ -242,38 +247,36 @@ def generate_job(wh, tables: dict[str, DataFrame], log: DataFrame, day: _dt.date
     entries = parse_entries(cfg["source_tables"])
     check_entries(entries)
     wanted = [n for n, _ in pool_schema(entries)]
-    rows = wh.read(POOL, ROWS)
-    if rows is None or set(rows.columns) != set(wanted):
-        reset_pool(wh, entries)
-    pool = live_pool(wh)
-    if needs_refill(pool, day):
-        fill = build_pool(tables, entries, int(cfg["extra_columns_length_limit"]), day, seed,
-                          first_id=max_id(wh.read(POOL, ROWS)))
-        fill_pool(wh, fill, f"fill-{day.isoformat()}-{run_id}")
-    n = cfg["gen_records"]
-    batch = draw_job(wh, None if n is None else int(n), f"{seed}:{run_id}", run_id)
+    n = None if cfg["gen_records"] is None else int(cfg["gen_records"])
+    # one run at a time: no two draw the same pool rows
+    with wh.lock(POOL, WRITER_WAIT):
+        rows = wh.read(POOL, ROWS)
+        if rows is None or set(rows.columns) != set(wanted):
+            reset_pool(wh, entries)
+        if not wh.has_append(POOL, run_id) and needs_refill(live_pool(wh), day):
+            fill = build_pool(tables, entries, int(cfg["extra_columns_length_limit"]), day, seed,
+                              first_id=max_id(wh.read(POOL, ROWS)))
+            fill_pool(wh, fill, f"fill-{day.isoformat()}-{run_id}")
+        batch = _draw_batch(wh, n, f"{seed}:{run_id}", run_id)
     key = "gen-" + run_id
-    with wh.lock(V.VISITS, WRITER_WAIT):
+    with V.writing_visits(wh):
         _append_batch(wh, batch, key, run_id, export_folder)
-    appended = wh.read_append(V.VISITS, key, V.ROWS)
+    appended = V.stored_visits(wh).filter(F.col("batch") == V.batch_key(wh, key))
     return appended.select("id", "product_id", "visit_date", "line_size", "employer_id", "shop_id")
 
 
 def _append_batch(wh, batch: DataFrame, key: str, run_id: str, export_folder: str | None) -> None:
     """Append a drawn batch to visits under its key, through a CSV increment if a folder is given."""
     from tillroll.plans import visits as V
-    if not wh.has_append(V.VISITS, key):
+    if not wh.has_append(V.VISITS, V.batch_key(wh, key)):
         if export_folder:
             from tillroll.sources.increments import export_csv, read_csv_increment
             # a folder for each attempt: a run that broke off after its export can be replayed
             increment = f"{export_folder}/{run_id}-{uuid.uuid4().hex[:8]}"
             export_csv(batch, increment)
             batch = read_csv_increment(wh.spark, increment).withColumn("pool_id", F.lit(None))
-        new = assign_ids(batch, ["employer_id", "pool_id", "product_id", "shop_id"],
-                         max_id(V.current_visits(wh)))
-        rows_out = new.withColumn("payload_id", F.lit(None).cast("long")) \
-            .withColumn("record_no", F.lit(None).cast("int")).select(*V.ROW_COLUMNS)
-        wh.append(V.VISITS, {V.ROWS: rows_out}, key)
+        new = assign_ids(batch, ["employer_id", "pool_id", "product_id", "shop_id"], max_id(V.current_visits(wh)))
+        V.change_visits(wh, key, {}, new=new)
 
 
 # -- runnable jobs ------------------------------------------------------------
@@ -295,6 +298,8 @@ SAMPLE_LIMIT = 500
 DRAW_N = 3
 SEED = 42
 RUN_ID = "run-0001"
+#: Session setting: the folder through which a run hands its batch to visits as a CSV increment.
+INCREMENT_FOLDER = "spark.tillroll.incrementFolder"
 
 
 def run_build_visit_pool(spark, root: str) -> DataFrame:
@@ -333,7 +338,8 @@ def run_generate_visits(spark, root: str) -> DataFrame:
     wh = job_warehouse(spark)
     tables = _tables(spark, root)
     init_visits(wh, tables["visits"])
-    return generate_job(wh, tables, source(spark, root, "day_gen_visits_config"), POOL_DAY, RUN_ID, SEED)
+    return generate_job(wh, tables, source(spark, root, "day_gen_visits_config"), POOL_DAY, RUN_ID, SEED,
+                        spark.conf.get(INCREMENT_FOLDER, None))
 
 
 def run_sample_n(spark, root: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.scalars import integer_text, number_text, strict_iso_date
 from tillroll.operators.ids import assign_ids, max_id
 from tillroll.schemas import VISIT_FIELDS
-from tillroll.storage import WRITER_WAIT
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -88,8 +87,8 @@ def csv_append_job(wh, lines: DataFrame) -> DataFrame:
     or rejected, are skipped, as only a name's earliest arrival counts.
     Rows, file names and rejected files are committed together.
     """
-    from tillroll.plans.visits import ROW_COLUMNS, ROWS, VISITS, current_visits, fingerprint
-    with wh.lock(VISITS, WRITER_WAIT):
+    from tillroll.plans.visits import VISITS, change_visits, current_visits, fingerprint, writing_visits
+    with writing_visits(wh):
         done = wh.read(VISITS, "files", ["file_name"])
         if done is not None:
             lines = lines.join(done, "file_name", "left_anti")
@@ -97,12 +96,9 @@ def csv_append_job(wh, lines: DataFrame) -> DataFrame:
         rows = loadable_rows(lines, status, max_id(current_visits(wh)))
         judged = status.filter(F.col("status") != REPEAT).select("file_name", "arrived_at")
         if not judged.isEmpty():
-            table_rows = rows.withColumn("payload_id", F.lit(None).cast("long")) \
-                .withColumn("record_no", F.lit(None).cast("int")).select(*ROW_COLUMNS)
-            wh.append(VISITS, {ROWS: table_rows, "files": judged,
-                               "lines": rows.select("file_name", "line_no", "id"),
-                               "rejected_files": status.filter(F.col("status") == REJECTED)},
-                      "f" + fingerprint(judged, "file_name"))
+            change_visits(wh, "f" + fingerprint(judged, "file_name"),
+                          {"files": judged, "lines": rows.select("file_name", "line_no", "id"),
+                           "rejected_files": status.filter(F.col("status") == REJECTED)}, new=rows)
         return rows.drop("arrived_at")
 
 

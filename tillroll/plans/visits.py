@@ -22,16 +22,19 @@ increasing with (payload_id, record_no).
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillroll.functions.scalars import month_start
 from tillroll.operators.ids import assign_ids, max_id
 from tillroll.operators.windows import first_following
 from tillroll.schemas import VISIT_FIELDS
 from tillroll.sources.payloads import STATUS_OK, classify_payloads, payload_records
-from tillroll.storage import KEPT, WRITER_WAIT
+from tillroll.storage import WRITER_WAIT
 
 WRITE = "write"
 DELETE = "delete"
@@ -174,13 +177,23 @@ def column_range(visits: DataFrame, column: str = "line_size") -> DataFrame:
 # -- the visits table in a warehouse ---
 #
 # Parts: ``rows``; ``applied``, the ledger of judged payloads, accepted or not;
-# ``rejected``, the report of those not accepted.  One commit writes all three.
+# ``rejected``, the report of those not accepted.  Rows are partitioned by the month of the visit
+# and the batch that wrote them.  An insert adds partitions of its own, and a
+# delete rewrites only the partitions that lose visits.  Either counts once its ledger is
+# committed: rows of a batch without a committed ledger are not read, and a rewrite that broke off
+# after the commit is done again by the next writer.  Readers may have to be run again when a
+# delete replaces the files under them.
 
 VISITS = "visits"
 REJECTED = "rejected"
 ROWS = "rows"
 APPLIED = "applied"
+#: What stays of the partitions that a delete rewrites.
+LEFT = "left"
 ROW_COLUMNS = ["id", *KEY, "payload_id", "record_no"]
+PARTITION = ["visit_month", "batch"]
+_STORED = ("id long, product_id long, visit_date date, line_size double, employer_id long, shop_id long, "
+           "payload_id long, record_no int, visit_month date, batch string")
 
 
 def fingerprint(df: DataFrame, col: str) -> str:
@@ -190,20 +203,75 @@ def fingerprint(df: DataFrame, col: str) -> str:
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 61):x}"
 
 
-def init_visits(wh, visits: DataFrame) -> None:
-    """Load the visits table into a warehouse (no payload applied yet).
+def _stored(rows: DataFrame, batch: str) -> DataFrame:
+    """Rows with all columns and partitions of the table; those of payloads keep their place in it."""
+    for c, kind in (("payload_id", "long"), ("record_no", "int")):
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast(kind))
+    return rows.select(*ROW_COLUMNS).withColumns({"visit_month": month_start("visit_date"), "batch": F.lit(batch)})
 
-    Each file holds a range of dates, so that a delete, which names exact
-    dates, has few files to rewrite.
+
+def init_visits(wh, visits: DataFrame, observed: Observation | None = None) -> None:
+    """Load the visits table into a warehouse (no payload applied yet), in place of any earlier contents.
+
+    ``observed`` counts the rows as ``n`` while they are written.
     """
-    rows = visits.repartitionByRange("visit_date", "id").select("id", *KEY).withColumn("payload_id", F.lit(None).cast("long")) \
-        .withColumn("record_no", F.lit(None).cast("int"))
+    # ranges of dates spread a large month over several tasks
+    rows = _stored(visits, "load").repartitionByRange("visit_date", "id")
+    if observed is not None:
+        rows = rows.observe(observed, F.count(F.lit(1)).alias("n"))
     ledger = visits.sparkSession.createDataFrame([], "payload_id bigint, action string")
-    wh.publish(VISITS, {ROWS: rows, APPLIED: ledger})
+    with wh.lock(VISITS, WRITER_WAIT):
+        wh.publish(VISITS, {ROWS: rows, APPLIED: ledger}, partition_by=PARTITION)
+
+
+def stored_visits(wh) -> DataFrame:
+    """The table's rows with their partitions."""
+    rows = wh.spark.read.schema(_STORED).parquet(wh.part_path(VISITS, ROWS)).filter(F.col("id").isNotNull())
+    unfinished = [key for key in wh.begun(VISITS) if not wh.has_append(VISITS, key)]
+    return rows.filter(~F.col("batch").isin(unfinished)) if unfinished else rows
 
 
 def current_visits(wh) -> DataFrame:
-    return wh.read(VISITS, ROWS, ROW_COLUMNS)
+    return stored_visits(wh).select(*ROW_COLUMNS)
+
+
+def _finish_change(wh, key: str) -> None:
+    left = wh.read_append(VISITS, key, LEFT)
+    if left is not None:
+        wh.replace_partitions(VISITS, ROWS, left, PARTITION)
+    wh.end(VISITS, key)
+
+
+@contextlib.contextmanager
+def writing_visits(wh) -> Iterator[None]:
+    """Hold the table's lock; first finishes changes that broke off after their commit."""
+    with wh.lock(VISITS, WRITER_WAIT):
+        for key in wh.begun(VISITS):
+            if wh.has_append(VISITS, key):
+                wh.begin(VISITS, key)
+                _finish_change(wh, key)
+        yield
+
+
+def batch_key(wh, key: str) -> str:
+    """``key`` for the contents that the table was last loaded with."""
+    return f"{wh.snapshot_number(VISITS)}-{key}"
+
+
+def change_visits(wh, key: str, ledgers: dict[str, DataFrame], new: DataFrame | None = None, left: DataFrame | None = None) -> None:
+    """Add ``new`` rows and put ``left`` in place of its partitions, together with the ledgers.
+
+    The caller holds the lock.  A key that is done changes nothing.
+    """
+    key = batch_key(wh, key)
+    if wh.has_append(VISITS, key):
+        return
+    wh.begin(VISITS, key)
+    if new is not None:
+        wh.replace_partitions(VISITS, ROWS, _stored(new, key), PARTITION)
+    wh.append(VISITS, ledgers if left is None else {**ledgers, LEFT: left}, key)
+    _finish_change(wh, key)
 
 
 def applied_ledger(wh) -> DataFrame:
@@ -230,27 +298,28 @@ def _judged(classified: DataFrame) -> dict[str, DataFrame]:
             REJECTED: rejected.select("payload_id", "action", "status", "rows_in")}
 
 
-def _with_earlier(wh, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New ledger and report rows on top of those that the table has."""
-    earlier = {part: wh.read(VISITS, part) for part in parts}
-    return {part: df if earlier[part] is None else earlier[part].unionByName(df) for part, df in parts.items()}
-
-
-def _matched_by_file(wh, records: DataFrame) -> DataFrame:
-    """The table's visits that ``records`` delete, each with the name of its file."""
-    rows = wh.read(VISITS, ROWS).select("id", *KEY, F.col("_metadata.file_name").alias("file"))
-    return mark_removals(rows, records).filter(F.col("removed_by").isNotNull())
+def _matched(wh, records: DataFrame) -> DataFrame:
+    """The table's visits that ``records`` delete, with their partitions and the first payload that does.
 
+    Records name exact dates, so only their months are read.
+    """
+    months = [r[0] for r in _delete_keys(records).select(month_start("visit_date")).distinct().collect()]
+    rows = stored_visits(wh).filter(F.col("visit_month").isin(months)) if months else stored_visits(wh).limit(0)
+    return mark_removals(rows, records).filter(F.col("removed_by").isNotNull()).select("id", *KEY, *PARTITION, "removed_by").checkpoint(eager=True)
 
-def _rewritten(wh, records: DataFrame, files: set[str]) -> dict[str, DataFrame]:
-    """The table's rows without those that ``records`` delete; only ``files`` are written anew."""
-    changed, others = wh.split_files(VISITS, ROWS, files)
-    kept = mark_removals(changed, records).filter(F.col("removed_by").isNull())
-    return {ROWS: kept.select(*ROW_COLUMNS), ROWS + KEPT: others}
 
+def _left(wh, matched: DataFrame, records: DataFrame) -> DataFrame | None:
+    """What stays of the partitions that hold ``matched`` visits; None if there are none.
 
-def _file_names(matched: DataFrame) -> set[str]:
-    return {row["file"] for row in matched.select("file").distinct().collect()}
+    Spark replaces only partitions that it writes, so each also gets one row without id, which is never read.
+    """
+    touched = matched.select(*PARTITION).distinct()
+    months = [r[0] for r in touched.select("visit_month").distinct().collect()]
+    if not months:
+        return None
+    rows = stored_visits(wh).filter(F.col("visit_month").isin(months)).join(touched, PARTITION, "left_semi")
+    kept = mark_removals(rows, records).filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS, *PARTITION)
+    return kept.unionByName(touched, allowMissingColumns=True)
 
 
 def insert_job(wh, payloads: DataFrame) -> DataFrame:
@@ -260,56 +329,56 @@ def insert_job(wh, payloads: DataFrame) -> DataFrame:
     reports nothing more: judged payload ids are kept in the table's ledger,
     written together with the rows and the rejected payloads.
     """
-    with wh.lock(VISITS, WRITER_WAIT):
+    with writing_visits(wh):
         classified = classify_payloads(_new_payloads(wh, payloads, WRITE)).checkpoint(eager=True)
         written = written_rows(payload_records(classified), max_id(current_visits(wh)))
         if not classified.isEmpty():
-            wh.append(VISITS, {ROWS: written.select(*ROW_COLUMNS), **_judged(classified)},
-                      "w" + fingerprint(classified, "payload_id"))
+            change_visits(wh, "w" + fingerprint(classified, "payload_id"), _judged(classified), new=written)
         return written.select("payload_id", "record_no", "id", *KEY)
 
 
 def delete_job(wh, payloads: DataFrame) -> DataFrame:
     """Take the visits matched by new delete payloads out of the visits table.
 
-    Only the files that hold such visits are rewritten.
+    Only the months that lose visits are rewritten.
     Returns the removed visits with the first payload that removed each.
     When nothing matches, only the ledger and the report grow.
     """
-    with wh.lock(VISITS, WRITER_WAIT):
+    with writing_visits(wh):
         classified = classify_payloads(_new_payloads(wh, payloads, DELETE)).checkpoint(eager=True)
         records = payload_records(classified)
-        matched = _matched_by_file(wh, records).checkpoint(eager=True)
-        files = _file_names(matched)
-        if files:
-            wh.publish(VISITS, {**_rewritten(wh, records, files), **_with_earlier(wh, _judged(classified))}, keep_parts=True)
-        elif not classified.isEmpty():
-            wh.append(VISITS, _judged(classified), "d" + fingerprint(classified, "payload_id"))
+        matched = _matched(wh, records)
+        if not classified.isEmpty():
+            change_visits(wh, "d" + fingerprint(classified, "payload_id"), _judged(classified), left=_left(wh, matched, records))
         return matched.select("id", *KEY, F.col("removed_by").alias("payload_id"))
 
 
 def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
     """Apply every new accepted payload in order and publish the resulting table.
 
-    When no payload removes a visit that the table has, the surviving new rows
-    are appended.  Otherwise only the files that hold removed visits are rewritten.
+    Surviving new rows are added, and only the months that lose visits are rewritten.
     """
-    with wh.lock(VISITS, WRITER_WAIT):
+    with writing_visits(wh):
         classified = classify_payloads(_new_payloads(wh, payloads, None)).checkpoint(eager=True)
-        rows = current_visits(wh)
-        applied = apply_classified(rows, classified)
-        if classified.isEmpty():
-            return AppliedPayloads(rows, applied.written, applied.removed, applied.status)
+        applied = apply_classified(current_visits(wh), classified)
         records = payload_records(classified)
-        files = _file_names(_matched_by_file(wh, records))
-        new = applied.written.filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS)
-        if not files:
-            wh.append(VISITS, {ROWS: new, **_judged(classified)}, "a" + fingerprint(classified, "payload_id"))
-        else:
-            parts = _rewritten(wh, records, files)
-            parts[ROWS] = parts[ROWS].unionByName(new)
-            wh.publish(VISITS, {**parts, **_with_earlier(wh, _judged(classified))}, keep_parts=True)
-        return AppliedPayloads(current_visits(wh), applied.written, applied.removed, applied.status)
+        matched = _matched(wh, records)
+        if not classified.isEmpty():
+            change_visits(wh, "a" + fingerprint(classified, "payload_id"), _judged(classified),
+                          new=applied.written.filter(F.col("removed_by").isNull()), left=_left(wh, matched, records))
+        return AppliedPayloads(current_visits(wh), applied.written, matched.select("id", F.col("removed_by").alias("payload_id")), applied.status)
+
+
+def month_partitions_job(wh, payloads: DataFrame) -> DataFrame:
+    """Apply all new delete payloads and report every month: its visits before, deleted and left, and whether it was rewritten."""
+    before = current_visits(wh).groupBy(month_start("visit_date").alias("visit_month")).agg(F.count(F.lit(1)).alias("rows_before")).checkpoint(eager=True)
+    deleted = delete_job(wh, payloads).groupBy(month_start("visit_date").alias("deleted_month")).agg(F.count(F.lit(1)).alias("deleted"))
+    after = current_visits(wh).groupBy(month_start("visit_date").alias("left_month")).agg(F.count(F.lit(1)).alias("left"))
+    joined = (before.join(deleted, F.col("visit_month") == F.col("deleted_month"), "left")
+              .join(after, F.col("visit_month").eqNullSafe(F.col("left_month")), "left"))
+    rows_deleted = F.coalesce("deleted", F.lit(0).cast("long"))
+    return joined.select("visit_month", "rows_before", rows_deleted.alias("rows_deleted"),
+                         F.coalesce("left", F.lit(0).cast("long")).alias("rows_after"), (rows_deleted > 0).alias("rewritten"))
 
 
 # -- runnable jobs ------------------------------------------------------------
@@ -331,6 +400,11 @@ def run_delete_visits(spark, root: str) -> DataFrame:
     return delete_job(wh, payloads)
 
 
+def run_visit_month_partitions(spark, root: str) -> DataFrame:
+    wh, payloads = _warehouse_with_visits(spark, root)
+    return month_partitions_job(wh, payloads)
+
+
 def run_apply_visit_payloads(spark, root: str) -> DataFrame:
     wh, payloads = _warehouse_with_visits(spark, root)
     return apply_job(wh, payloads).visits

@@ -16,9 +16,10 @@ and simply ignored.  Every job that
 reads a table in order to write it holds the table's ``lock``, so no append
 falls between another run's read and its publish.
 
-A snapshot need not copy what did not change: next to a part ``rows``, a part
-``rows.kept`` may list files of earlier generations that still belong to it.
-Generations are never removed, so these files stay readable.
+A large part of a snapshot can be partitioned and changed in place: Spark then
+overwrites the partitions that a change writes and leaves all others alone
+(``replace_partitions``).  A change that takes several steps is listed while it runs
+(``begin``, ``begun``, ``end``), so the next writer finds one that was broken off.
 """
 
 from __future__ import annotations
@@ -28,17 +29,15 @@ import re
 import threading
 import time
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
-#: Ending of the part that lists another part's files in earlier generations.
-KEPT = ".kept"
 _SNAP = re.compile(r"^snap-(\d{6})$")
 _ADD = re.compile(r"^add-(\d{6})-(.+)$")
 _LOCK = re.compile(r"^_LOCK-(\d{6})$")
+_CHANGE = "_CHANGE-"
 # Seconds after which a lock that its holder no longer renews has no effect,
 # and seconds that a writer waits for another one.
 LEASE = 600
@@ -81,7 +80,7 @@ class Warehouse:
     def _committed(self, name: str, child: str) -> bool:
         return self._exists(f"{self.table_path(name)}/{child}/{MARKER}")
 
-    def _snapshot_number(self, name: str) -> int:
+    def snapshot_number(self, name: str) -> int:
         best = 0
         for child in self._children(self.table_path(name)):
             m = _SNAP.match(child)
@@ -90,7 +89,7 @@ class Warehouse:
         return best
 
     def _live_dirs(self, name: str) -> list[str]:
-        snap = self._snapshot_number(name)
+        snap = self.snapshot_number(name)
         base = self.table_path(name)
         dirs = []
         if snap:
@@ -101,11 +100,6 @@ class Warehouse:
                 dirs.append(f"{base}/{child}")
         return dirs
 
-    def parts(self, name: str) -> list[str]:
-        """Names of the parts that the table's current contents have."""
-        return sorted({part for d in self._live_dirs(name) for part in self._children(d)
-                       if "=" not in part and not part.endswith(KEPT)})
-
     def exists(self, name: str) -> bool:
         return bool(self._live_dirs(name))
 
@@ -120,21 +114,19 @@ class Warehouse:
     # -- writes ----------------------------------------------------------------
     def _write(self, df: DataFrame, path: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("errorifexists")
-        if partition_by:
+        if partition_by and set(partition_by) <= set(df.columns):
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
     def publish(self, name: str, parts: DataFrame | dict[str, DataFrame],
-                partition_by: list[str] | None = None, keep_parts: bool = False) -> str:
+                partition_by: list[str] | None = None) -> str:
         """Replace the table's contents; visible only once fully written.
 
         ``parts`` may hold several named frames (for instance rows and the
-        ledger of applied requests); they become visible together.  With
-        ``keep_parts``, parts that are not given are carried over unchanged.
+        ledger of applied requests); they become visible together.  Parts
+        that have all columns of ``partition_by`` are partitioned by them.
         """
-        if keep_parts:
-            parts = {**{part: self.read(name, part) for part in self.parts(name) if part not in parts}, **parts}
-        number = max(self._snapshot_number(name), self._highest_number(name)) + 1
+        number = max(self.snapshot_number(name), self._highest_number(name)) + 1
         path = f"{self.table_path(name)}/snap-{number:06d}"
         if isinstance(parts, DataFrame):
             self._write(parts, path, partition_by)
@@ -161,7 +153,7 @@ class Warehouse:
         """
         if self.has_append(name, key):
             return False
-        snap = self._snapshot_number(name)
+        snap = self.snapshot_number(name)
         base = self.table_path(name)
         attempt = 0
         child = f"add-{snap:06d}-{key}"
@@ -185,15 +177,13 @@ class Warehouse:
         dirs = self._live_dirs(name)
         paths = [f"{d}/{part}" if part else d for d in dirs]
         paths = [p for p in paths if self._exists(p)]
-        kept = self._kept_files(dirs, part) if part else []
-        if not paths and not kept:
+        if not paths:
             return None
         # generations without partition folders are read by one scan, however
         # many appends there are (Spark lists them in parallel and merges their
         # schemas); a partitioned generation needs its own base path
         flat = [p for p in paths if not any("=" in c for c in self._children(p))]
         frames = [self.spark.read.parquet(p) for p in paths if p not in flat]
-        flat += kept
         if flat:
             reader = self.spark.read.option("mergeSchema", "true") if len(flat) > 1 else self.spark.read
             frames.insert(0, reader.parquet(*flat))
@@ -204,24 +194,6 @@ class Warehouse:
             df = df.select(*columns)
         return df
 
-    def _kept_files(self, dirs: list[str], part: str) -> list[str]:
-        """Files of earlier generations that the snapshot among ``dirs`` keeps for a part."""
-        lists = [p for p in (f"{d}/{part}{KEPT}" for d in dirs) if self._exists(p)]
-        return [row["path"] for row in self.spark.read.schema("path string").parquet(*lists).collect()] if lists else []
-
-    def split_files(self, name: str, part: str, changed: set[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows of a part's files named in ``changed``, and the list of its other files.
-
-        Publishing what becomes of the former as ``part`` and the latter as ``part + KEPT``
-        rewrites only the changed files.  Spark gives every file it writes a name of its own.
-        """
-        whole = self.read(name, part)
-        files = [unquote(path) for path in whole.inputFiles()]
-        touched = [path for path in files if path.rsplit("/", 1)[1] in changed]
-        others = [(path,) for path in files if path.rsplit("/", 1)[1] not in changed]
-        rows = self.spark.read.schema(whole.schema).parquet(*touched) if touched else whole.limit(0)
-        return rows, self.spark.createDataFrame(others, "path string").coalesce(1)
-
     def read_append(self, name: str, key: str, part: str | None = None) -> DataFrame | None:
         """The rows of the committed append with this key (any generation)."""
         base = self.table_path(name)
@@ -232,6 +204,31 @@ class Warehouse:
                 return self.spark.read.parquet(path) if self._exists(path) else None
         return None
 
+    # -- partitions changed in place -----------------------------------------------
+    def part_path(self, name: str, part: str) -> str:
+        """Folder of a part in the newest snapshot."""
+        return f"{self.table_path(name)}/snap-{self.snapshot_number(name):06d}/{part}"
+
+    def replace_partitions(self, name: str, part: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Overwrite the partitions that ``df`` has rows for; all others keep their files."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+         .parquet(self.part_path(name, part)))
+
+    def begin(self, name: str, key: str) -> None:
+        """List a change as running."""
+        self._touch(f"{self.table_path(name)}/{_CHANGE}{key}")
+
+    def end(self, name: str, key: str) -> None:
+        """Take a change that this run listed off the list."""
+        fs, p = self._fs(f"{self.table_path(name)}/{_CHANGE}{key}")
+        fs.delete(p, False)
+
+    def begun(self, name: str) -> list[str]:
+        """Changes that run or were broken off."""
+        fs, p = self._fs(self.table_path(name))
+        names = [str(f.getPath().getName()) for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n.removeprefix(_CHANGE) for n in names if n.startswith(_CHANGE))
+
     # -- one writer at a time ----------------------------------------------------
     def _newest_lock(self, name: str) -> tuple[int, int]:
         """Number and time of last renewal (ms) of the newest lock file, or (0, 0)."""
