@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import threading
 from collections import Counter
 
 import pytest
@@ -92,6 +93,25 @@ def test_generate_run(spark, warehouse_root):
     assert G.generate_job(wh, tables, log.unionByName(off), D, "run-b", 3).count() == 0
 
 
+def test_runs_at_once_through_csv_increments(spark, warehouse_root):
+    """Two runs at the same time draw different pool rows; with a folder set, each batch passes through a CSV file."""
+    wh = Warehouse(spark, warehouse_root)
+    tables = _tables(spark)
+    V.init_visits(wh, tables["visits"])
+    log = spark.createDataFrame([(1, True, "a", "b", "c", "d", json.dumps(C.DEFAULT_SOURCE_TABLES), 3, 2, dt.datetime(2024, 1, 1))],
+                                schemas.DAY_GEN_VISITS_CONFIG)
+    folder = warehouse_root + "/increments"
+    runs = [threading.Thread(target=G.generate_job, args=(wh, tables, log, D, run, 3, folder)) for run in ("one", "two")]
+    for run in runs:
+        run.start()
+    for run in runs:
+        run.join()
+    drawn = [r.pool_id for r in wh.read(G.POOL, G.DRAWN).collect()]
+    assert len(drawn) == 12 and len(set(drawn)) == 12
+    assert V.current_visits(wh).count() == 2 + 12 and V.current_visits(wh).select("id").distinct().count() == 14
+    assert spark.read.option("recursiveFileLookup", "true").option("header", "true").csv(folder).count() == 12
+
+
 def test_pool_fill_status_counts_checked_days(spark):
     day = dt.date(2025, 3, 1)
     rows = [(1, day), (2, day), (3, day + dt.timedelta(days=1)), (4, None)]

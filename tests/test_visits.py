@@ -41,6 +41,13 @@ ODD_TEXTS = [
 ]
 
 
+def test_numbers_beyond_a_double(spark):
+    """NaN is no JSON; a number too large for a double is no value, quoted or not."""
+    texts = ['[{"line_size":NaN}]', '[{"line_size":"1e999"}]', '[{"line_size":1e999}]', '[{"line_size":"1e99"}]']
+    got = V.validate_visit_payloads(_payloads(spark, [(i, "write", t) for i, t in enumerate(texts)])).collect()
+    assert [r.status for r in sorted(got)] == ["not_json", "bad_value", "bad_value", "ok"]
+
+
 def test_classification_matches_plain_rules(spark):
     rows = [(i + 1, "write", t) for i, t in enumerate(ODD_TEXTS)]
     got = {r.payload_id: (r.status, r.rows_in) for r in V.validate_visit_payloads(_payloads(spark, rows)).collect()}

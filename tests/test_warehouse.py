@@ -57,3 +57,35 @@ def test_failed_publish_keeps_old_version(spark, warehouse_root):
     except Exception:
         pass
     assert wh.read("t").count() == 3
+
+
+def test_one_warehouse_for_all_jobs(spark, warehouse_root):
+    """Load, insert, delete and look up in one warehouse; a second load replaces everything."""
+    from tillroll.plans import lookup as L
+    from tillroll.plans import visits as V
+    wh = Warehouse(spark, warehouse_root)
+    tables = _tables(spark)
+    at = dt.datetime(2024, 1, 1)
+    # made-up visits as payload text
+    new = "{'product_id':71,'visit_date':'2023-04-09','line_size':12.5,'employer_id':23,'shop_id':6}"
+    old = "{'product_id':1,'visit_date':'2023-01-01','line_size':1.0,'employer_id':1,'shop_id':1}"
+    payloads = spark.createDataFrame([(1, at, "write", f"[{new}]"), (2, at, "delete", f"[{old}]")], schemas.VISIT_PAYLOADS)
+    for _ in range(2):
+        W.load_warehouse_job(wh, tables)
+        assert [r.product_id for r in V.insert_job(wh, payloads).collect()] == [71]
+        assert [r.id for r in V.delete_job(wh, payloads).collect()] == [1]
+        assert [r.product_id for r in V.current_visits(wh).collect()] == [71]
+    W.refresh_marts_job(wh, wh.read("product"), wh.read("product_deliv"))
+    name = next(r.product_name for r in wh.read("dm_revizion").collect() if r.product_name and " " not in r.product_name)
+    request = spark.createDataFrame([(1, at, f" {name}!", "2000-01-01", "2030-01-01")], schemas.LOOKUP_REQUESTS)
+    answer = L.revizion_lookup_json(wh.read("dm_revizion"), request).first()
+    assert answer.status == "valid" and answer.n_rows > 0
+
+
+def test_values_are_exact(spark):
+    from tillroll.plans import marts as M
+    product = spark.createDataFrame([(1, "a", 1, D, 10_000_000, 0.1234567, None), (2, "b", 1, D, 2, 0.2500000000001, None)], schemas.PRODUCT)
+    deliv = spark.createDataFrame([(1, 1, 1, D, 0.5000000001, 1), (2, 1, 1, D, 0.5, 1)], schemas.PRODUCT_DELIV)
+    got = {r.product_name: (r.total_value, r.nearest_price) for r in M.dm_revizion(product, deliv).collect()}
+    assert got == {"a": (1_234_567, 1), "b": (1, 0)}
+    assert {r.product_name: r.total_value for r in M.dm_revizion_corrected(product, deliv).collect()} == {"a": 1_234_567, "b": 1}

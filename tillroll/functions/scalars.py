@@ -18,8 +18,9 @@ OPEN_END_DATE = _dt.date(2099, 1, 1)
 # commas: full stop, exclamation and question marks, both quote marks, space.
 LOOKUP_STRIP_CHARS = ".!?'\" "
 
-# Exact decimal type used for money before rounding; wide enough for sums.
-MONEY = "decimal(20,6)"
+# Prices and numbers of units as exact decimals; their product fits 38 digits without rounding.
+# A price of 10**10 or more, or 10**14 units, fails the cast.
+PRICE, UNITS, WORTH = "decimal(23,13)", "decimal(14,0)", "decimal(38,13)"
 
 
 def col_(c: str | Column) -> Column:
@@ -36,9 +37,14 @@ def fill_open_end(c: str | Column) -> Column:
     return F.coalesce(col_(c), F.lit(OPEN_END_DATE))
 
 
-def exact_money(c: str | Column) -> Column:
-    """A double amount as an exact decimal, so sums do not depend on order."""
-    return col_(c).cast(MONEY)
+def exact_price(c: str | Column) -> Column:
+    """A double price as an exact decimal."""
+    return col_(c).cast(PRICE)
+
+
+def exact_worth(price: str | Column, units: str | Column) -> Column:
+    """Price times units as an exact decimal, so sums do not depend on order."""
+    return exact_price(price) * col_(units).cast(UNITS)
 
 
 def round_half_even_long(c: str | Column) -> Column:
@@ -79,10 +85,11 @@ def integer_text(c: str | Column) -> Column:
 
 
 def number_text(c: str | Column) -> Column:
-    """A decimal number text (optional sign, fraction, exponent) as double, or NULL."""
+    """A decimal number text (optional sign, fraction, exponent) as double; NULL for others and those too large."""
     c = col_(c)
-    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
-                  c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+                  & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def uniform_key(seed: int | str, purpose: str, *cols: str | Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import (
-    OPEN_END_DATE, exact_money, fill_open_end, month_start, round_half_even_long)
+    OPEN_END_DATE, WORTH, exact_price, exact_worth, fill_open_end, month_start, round_half_even_long)
 from tillroll.operators.windows import next_in_group
 from tillroll.schemas import PRODUCT_NAME_MAX
 
@@ -100,16 +100,16 @@ def _per_take(product: DataFrame, deliv: DataFrame) -> DataFrame:
 
 def _stock_groups(per_take: DataFrame) -> DataFrame:
     """Both stock-mart modes from one aggregation per (shop, name, date)."""
-    value = exact_money("price_sale_out") * F.col("count")
+    times = F.col("count") * F.col("n_pairs")
     latest = F.when(F.col("latest_day").isNotNull(),
                     F.struct(F.col("latest_day").alias("day"), F.col("latest_in").alias("price")))
     return per_take.groupBy("shop_id", "product_name", "revizion_date").agg(
-        F.sum(F.col("count") * F.col("n_pairs")).alias("total_count"),
-        round_half_even_long(F.sum(value * F.col("n_pairs"))).alias("total_value"),
-        round_half_even_long(exact_money(F.max("max_in"))).alias("nearest_price"),
+        F.sum(times).alias("total_count"),
+        round_half_even_long(F.sum(exact_worth("price_sale_out", times))).alias("total_value"),
+        round_half_even_long(exact_price(F.max("max_in"))).alias("nearest_price"),
         F.sum("count").alias("total_count_corrected"),
-        round_half_even_long(F.sum(value)).alias("total_value_corrected"),
-        round_half_even_long(exact_money(F.max(latest)["price"])).alias("nearest_price_corrected"),
+        round_half_even_long(F.sum(exact_worth("price_sale_out", "count"))).alias("total_value_corrected"),
+        round_half_even_long(exact_price(F.max(latest)["price"])).alias("nearest_price_corrected"),
     )
 
 
@@ -127,8 +127,8 @@ def build_dm_revizion(product: DataFrame, deliv: DataFrame) -> MartResult:
     pairs = prior_deliveries(kept, deliv)
     mart = pairs.groupBy("shop_id", "product_name", "revizion_date").agg(
         F.sum("count").alias("total_count"),
-        round_half_even_long(F.sum(exact_money("price_sale_out") * F.col("count"))).alias("total_value"),
-        round_half_even_long(exact_money(F.max("price_sale_in"))).alias("nearest_price"))
+        round_half_even_long(F.sum(exact_worth("price_sale_out", "count"))).alias("total_value"),
+        round_half_even_long(exact_price(F.max("price_sale_in"))).alias("nearest_price"))
     return MartResult(mart, rejected)
 
 
@@ -262,8 +262,8 @@ def interval_deliveries(product: DataFrame, deliv: DataFrame,
         F.when(F.col("next_revizion_count").isNull(), F.lit(-1.0))
         .otherwise(stock_change * F.col("price_sale_out")).alias("total_profit"),
         # exact twin of total_profit for the monthly sums
-        F.when(F.col("next_revizion_count").isNull(), F.lit(-1).cast("decimal(38,6)"))
-        .otherwise(stock_change.cast("decimal(20,0)") * exact_money("price_sale_out"))
+        F.when(F.col("next_revizion_count").isNull(), F.lit(-1).cast(WORTH))
+        .otherwise(exact_worth("price_sale_out", stock_change))
         .alias("_profit_exact"))
 
 
@@ -321,8 +321,8 @@ def _interval_profit() -> Column:
     rows = F.coalesce(F.col("d_rows"), F.lit(1))
     delivered = F.coalesce(F.col("d_sum"), F.lit(0))
     change = rows * (F.col("count") - F.col("next_revizion_count")) + delivered
-    return (F.when(F.col("next_revizion_count").isNull(), (-rows).cast("decimal(38,6)"))
-            .otherwise(change.cast("decimal(20,0)") * exact_money("price_sale_out")))
+    return (F.when(F.col("next_revizion_count").isNull(), (-rows).cast(WORTH))
+            .otherwise(exact_worth("price_sale_out", change)))
 
 
 def dm_month_profit(product: DataFrame, deliv: DataFrame) -> DataFrame:
@@ -378,7 +378,7 @@ def dm_month_profit_corrected(product: DataFrame, deliv: DataFrame) -> DataFrame
         F.max("price").alias("price"), F.max("s_next").alias("next_date"))
     closed_flag = F.col("next_date").isNotNull()
     change = F.col("count") + F.coalesce("delivered", F.lit(0)) - F.col("next_count")
-    profit = F.when(closed_flag, change.cast("decimal(20,0)") * exact_money("price"))
+    profit = F.when(closed_flag, exact_worth("price", change))
     monthly = r.select("shop_id", "product_name", month_start("revizion_date").alias("revizion_month"),
                        profit.alias("profit"), closed_flag.alias("closed"))
     return monthly.groupBy("shop_id", "product_name", "revizion_month").agg(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.visits import VISITS, init_visits
 from tillroll.schemas import BASE_RULES, TableRules
+from tillroll.session import ensure_checkpoint_dir
+from tillroll.storage import WRITER_WAIT
 
 RULES = ("primary_key", "not_null", "too_long")
 BASE_TABLES = ("shops", "employers", "product", "product_deliv", "visits")
@@ -55,9 +58,13 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def split_by_rules(df: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFrame]:
-    """(rows keeping every rule, rows breaking one or more with ``broken_rules``)."""
+    """(rows keeping every rule, rows breaking one or more with ``broken_rules``).
+
+    The repeated keys are found once, for both; they are few, so the rows need no shuffle to meet them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     dups = _duplicate_keys(df, rules).select(*[F.col(k).alias("_d_" + k) for k in rules.key],
-                                             F.lit(True).alias("_dup"))
+                                             F.lit(True).alias("_dup")).checkpoint(eager=True)
     cond = None
     for k in rules.key:
         c = df[k] == dups["_d_" + k]
@@ -76,17 +83,22 @@ def load_warehouse_job(wh, tables: dict[str, DataFrame]) -> DataFrame:
     """Write each base table's valid rows, quarantine the rest, report the counts.
 
     Each table and its quarantine are published as new versions, so readers
-    switch atomically and a rerun produces the same tables.
+    switch atomically and a rerun produces the same tables.  Rows are counted while they are written.
+    The visits are stored as the visit jobs need them.
     """
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name in BASE_TABLES:
         ok, bad = split_by_rules(tables[name], BASE_RULES[name])
-        wh.publish(name, ok)
-        wh.publish(name + "_quarantine", bad)
-        loaded = wh.read(name).count()
-        quarantined = wh.read(name + "_quarantine").count()
-        rows.append((name, tables[name].count(), loaded, quarantined))
+        loaded, quarantined = Observation(), Observation()
+        if name == VISITS:
+            init_visits(wh, ok, loaded)
+        else:
+            with wh.lock(name, WRITER_WAIT):
+                wh.publish(name, ok.observe(loaded, F.count(F.lit(1)).alias("n")))
+        with wh.lock(name + "_quarantine", WRITER_WAIT):
+            wh.publish(name + "_quarantine", bad.observe(quarantined, F.count(F.lit(1)).alias("n")))
+        rows.append((name, loaded.get["n"] + quarantined.get["n"], loaded.get["n"], quarantined.get["n"]))
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_loaded bigint, "
                                        "rows_quarantined bigint")
 

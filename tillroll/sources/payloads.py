@@ -25,7 +25,7 @@ STATUS_BAD_VALUE = "bad_value"
 
 _TEXT_RECORDS = "array<struct<product_id:string,visit_date:string,line_size:string," \
                 "employer_id:string,shop_id:string>>"
-_JSON_OPTS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+_JSON_OPTS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 _CONVERT = {
     "product_id": integer_text, "visit_date": strict_iso_date, "line_size": number_text,
