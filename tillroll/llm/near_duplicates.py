@@ -36,6 +36,8 @@ BANDS, ROWS = 40, 7
 BLOCK = 512
 #: Members of a large group, about, that are compared with all others of it at once.
 PIVOTS = 16
+#: Cells that are broadcast at most, about 50 bytes each.
+FEW = 200_000
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2 ** 64, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -156,6 +158,9 @@ def compared(docs: DataFrame, places: DataFrame, likeness: Likeness) -> DataFram
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(sets, pa.binary())], ["node", "cells", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # few cells go to the texts; hashing more of them spares sorting the texts
+    cells = places.agg(F.sum(F.size("cells"))).first()[0] or 0
+    places = F.broadcast(places) if cells <= FEW else places.hint("shuffle_hash")
     found = texts.join(places, F.col("doc_id") == F.col("node")).select("node", "cells", "text").mapInArrow(
         hashed, f"node long, cells {kind}, hashes binary")
 
@@ -234,8 +239,7 @@ def blocks_of_teams(members: DataFrame) -> DataFrame:
 def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
     """(a, b): links between alike classes, enough to connect all that are linked."""
     places = written(blocks_with_pivots(groups), "places")
-    # the places are the small side; hashing them spares sorting the texts
-    links = written(compared(docs, places.hint("shuffle_hash"), likeness), "links")
+    links = written(compared(docs, places, likeness), "links")
     large = places.where(F.col("blocks") > 1)
     if large.isEmpty():
         return links
