@@ -80,3 +80,17 @@ def test_overspend_by_hand(spark):
         (3, 8, 1, D(2024, 6, 2), 0.1, 10), (9, 8, 1, D(2024, 6, 2), 0.1, 10), (1, 8, 1, D(2024, 6, 3), None, 10), (1, 8, 1, D(2024, 6, 4), 0.5, None)], schemas.PRODUCT_DELIV)
     got = sorted(map(tuple, purchasing.vendor_overspend(product, deliv).collect()))
     assert got == [(7, D(2024, 6, 1), 2, 10, 11.0, 1.0), (7, D(2024, 7, 1), 1, 3, 6.0, 0.0), (8, D(2024, 6, 1), 1, 5, 5.0, 0.0)]
+
+
+def test_cost_of_stock_by_hand(spark):
+    day = D(2024, 6, 10)
+    product = _product(spark, [
+        (1, "Чай", 1, day, 10), (2, "чай ", 1, D(2024, 6, 20), 4), (3, "Чай", 1, D(2024, 6, 20), 1), (4, "Чай", 1, D(2024, 6, 1), 5),
+        (5, "Чай", 1, D(2024, 6, 25), 99), (6, "Чай", 1, None, 1), (7, "Сок", 1, day, 3), (8, "Соль", 1, day, 0), (9, None, 1, day, 3), (10, "Мёд", None, day, 3)])
+    deliv = spark.createDataFrame([
+        (1, 1, 1, day, 5.0, 6), (4, 1, 1, D(2024, 6, 2), 4.0, 8), (6, 1, 1, D(2024, 6, 20), 1.0, 1), (1, 2, 1, D(2024, 6, 20), 4.0, 2),
+        (1, 1, 2, day, 5.0, 6), (1, 3, 1, day, None, 6), (1, 4, 1, day, 9.0, 0), (8, 4, 1, day, 9.0, 2), (9, 4, 1, day, 9.0, 2)], schemas.PRODUCT_DELIV)
+    got = {(r["product"], r.revizion_date.day): (r.units, r.costed_units, r.cost) for r in purchasing.stock_at_cost(product, deliv).collect()}
+    assert got == {("Чай", 1): (5, 0, 0.0), ("Чай", 10): (10, 10, 46.0),   # 6 at 5, 4 at 4
+                   ("Чай", 20): (5, 5, 19.0),                               # 3 at an average of 3, 2 at 5
+                   ("Чай", 25): (99, 17, 71.0), ("Сок", 10): (3, 0, 0.0), ("Соль", 10): (0, 0, 0.0)}

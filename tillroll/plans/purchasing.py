@@ -1,10 +1,10 @@
-"""Purchasing reports: what shops should reorder, and what vendors charge above the best price."""
+"""Purchasing reports: what shops should reorder, what their stock cost, and what vendors charge above the best price."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import exact_worth, month_start
@@ -63,6 +63,41 @@ def vendor_overspend(product: DataFrame, deliv: DataFrame) -> DataFrame:
         F.sum(F.col("paid") - exact_worth("best", "u")).cast("double").alias("overspend"))
 
 
+def stock_at_cost(product: DataFrame, deliv: DataFrame) -> DataFrame:
+    """What the units found at each stock-take cost to buy, if the oldest are sold first.
+
+    shop_id, product, revizion_date, units, costed_units (those that deliveries cover) and cost.  An item's
+    deliveries of one day are one lot at their average price.  Lots lie end to end on a line of units
+    delivered; the stock found is a stretch of it that ends with the last lot up to that day.
+    So only the lot where the stretch begins has to be found, and no stock-take
+    meets all lots before it.
+    """
+    named = named_products(product)
+    takes = (named.filter(F.col("shop_id").isNotNull() & F.col("revizion_date").isNotNull() & F.col("count").isNotNull())
+             .groupBy(*ITEM, F.col("revizion_date").alias("day")).agg(F.sum("count").alias("units")))
+    # deliveries are added up by day before they meet their item
+    lots = (deliv.filter(F.col("price_sale_in").isNotNull() & (F.col("count") >= 1))
+            .groupBy(F.col("product_id").alias("id"), "shop_id", F.col("delivery_day").alias("day"))
+            .agg(F.sum("count").alias("bought"), F.sum(exact_worth("price_sale_in", "count")).alias("paid"))
+            .join(named.select("id", "shop_id", "product"), ["id", "shop_id"])
+            .groupBy(*ITEM, "day").agg(F.sum("bought").alias("bought"), F.sum("paid").alias("paid")))
+    days = takes.unionByName(lots, allowMissingColumns=True).groupBy(*ITEM, "day").agg(
+        F.max("units").alias("units"), F.max("bought").alias("bought"), F.max("paid").alias("paid"))
+    so_far = Window.partitionBy(*ITEM).orderBy("day")
+    sums = days.withColumns({"total": F.coalesce(F.sum("bought").over(so_far), F.lit(0)), "worth": F.sum("paid").over(so_far)})
+    costed = F.greatest(F.least("units", "total"), F.lit(0))
+    # where each lot and each stretch of stock begins; a lot comes before a stretch that begins with it
+    begins = F.explode(F.filter(F.array(
+        F.when(F.col("bought").isNotNull(), F.struct((F.col("total") - F.col("bought")).alias("place"), F.lit(False).alias("stock"))),
+        F.when(F.col("units").isNotNull(), F.struct((F.col("total") - costed).alias("place"), F.lit(True).alias("stock")))), lambda b: b.isNotNull()))
+    line = sums.withColumn("begin", begins).select("*", costed.alias("costed_units"), "begin.place", "begin.stock")
+    before = Window.partitionBy(*ITEM).orderBy("place", "stock").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lot = F.last(F.when(~F.col("stock"), F.struct("bought", "paid", "total", "worth")), ignorenulls=True).over(before)
+    first_lot = F.col("lot.paid").cast("double") * (F.col("lot.total") - F.col("place")) / F.col("lot.bought")
+    cost = F.when(F.col("costed_units") > 0, (F.col("worth") - F.col("lot.worth")).cast("double") + first_lot).otherwise(0.0)
+    return line.withColumn("lot", lot).filter("stock").select(*ITEM, F.col("day").alias("revizion_date"), "units", "costed_units", cost.alias("cost"))
+
+
 # -- runnable jobs --------------------------------------------------------------
 
 # Day and days ahead of the standing reorder report.
@@ -80,3 +115,9 @@ def run_vendor_overspend(spark, root: str) -> DataFrame:
     from tillroll.plans.common import job_warehouse, source
     job_warehouse(spark)
     return vendor_overspend(source(spark, root, "product"), source(spark, root, "product_deliv"))
+
+
+def run_stock_at_cost(spark, root: str) -> DataFrame:
+    from tillroll.plans.common import job_warehouse, source
+    job_warehouse(spark)
+    return stock_at_cost(source(spark, root, "product"), source(spark, root, "product_deliv"))
