@@ -1,91 +1,102 @@
-"""Order-dependent questions answered with O(log n) joins instead of a scan.
+"""Values handed down along an ordered sequence, without a scan in one task.
 
-``previous_smaller``: for every element of an ordered sequence, the nearest
-earlier element with a smaller value.  Elements get dense positions
-(``assign_ids``); a table holds, for each level L, the minimum over the
-r^L positions ending at each position (r, the radix, is 8 by default; each
-level is built from the one below in one aggregation).  Each element then
-walks back greedily, level by level from the top, skipping blocks whose
-minimum is not below its value -- lifting with up to r - 1 blocks skipped
-per round, so about 2 log_r n rounds in all.
+``inherit_from_smaller``: every event builds on the nearest earlier event of a smaller rank, and
+takes from it the values that it lacks.  The events are split into ranges of the order.  Each
+task walks through its range once and keeps a stack of the events that later ones can build on.
+Only an event without a base in its own range, the first of a range as a rule, has to
+find one in an earlier range.
 
 ``resolve_chains``: values inherited along parent pointers (a node without
 its own value takes its nearest ancestor's), computed by pointer jumping:
 every round each unresolved node combines its path with its pointer's and
 jumps to the pointer's pointer, doubling the path it covers.  Several values
-resolve in the same rounds.
-
-Both cut lineage with ``checkpoint`` after every round.
+resolve in the same rounds.  Lineage is cut with ``checkpoint`` after every round.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.operators.ids import assign_ids
 from tillroll.session import ensure_checkpoint_dir
 
+# Events are numbered by range, and within it from 0.
+RANGE_BITS = 40
 
-def previous_smaller(df: DataFrame, order: list[str | Column], value: str, ident: str,
-                     out: str = "previous", radix: int = 8) -> DataFrame:
-    """Add ``out``: the ``ident`` of the nearest earlier element with a smaller ``value``.
 
-    ``order`` must order the elements uniquely; ``value`` is a long.  NULL
-    when no earlier element is smaller.
+def _walk(rank: str, keep: list[str], values: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The walk through one range.
 
-    Level L of the table holds, at each position, the minimum of the
-    ``radix``^L positions ending there; level L + 1 is one aggregation over
-    ``radix`` shifted copies of level L.  The walk back then skips, per
-    level from the top, up to ``radix`` - 1 whole blocks in one round (one
-    join and one aggregation per query element).  A larger radix means
-    fewer rounds and ``radix`` times more rows in each.
+    Gives each event with the values found so far, its range ``_part``, its number ``_node`` and, where values
+    are missing, the number ``_open`` of the event that has to find them in an earlier range.  The last
+    rows, without number, are the events that later ranges can build on.
     """
-    if radix < 2:
-        raise ValueError("radix must be at least 2")
-    ensure_checkpoint_dir(df.sparkSession)
-    seq = assign_ids(df, order, 0, "_pos")
-    n = seq.count()
-    if n == 0:
-        return seq.drop("_pos").withColumn(out, F.lit(None).cast(seq.schema[ident].dataType))
-    top = 0
-    while radix ** (top + 1) <= n:
-        top += 1
-    level = seq.select("_pos", F.col(value).alias("_min")).checkpoint(eager=True)
-    levels = [level]
-    for lv in range(top):
-        step = radix ** lv
-        copies = level.select("_pos", "_min", F.explode(F.sequence(F.lit(0), F.lit(radix - 1))).alias("_j")) \
-            .select((F.col("_pos") + F.col("_j") * F.lit(step)).alias("_pos"), "_min") \
-            .filter(F.col("_pos") <= F.lit(n))
-        level = copies.groupBy("_pos").agg(F.min("_min").alias("_min")).checkpoint(eager=True)
-        levels.append(level)
-    q = seq.select(F.col("_pos").alias("_q"), F.col(value).alias("_v"), (F.col("_pos") - 1).alias("_cur"))
-    for lv in range(top, -1, -1):
-        step = radix ** lv
-        tries = q.select("_q", "_v", "_cur", F.explode(F.sequence(F.lit(0), F.lit(radix - 2))).alias("_j")) \
-            .withColumn("_end", F.col("_cur") - F.col("_j") * F.lit(step))
-        t = levels[lv].select(F.col("_pos").alias("_end"), "_min")
-        j = tries.join(t, "_end", "left")
-        blocked = (F.col("_end") < 1) | F.col("_min").isNull() | (F.col("_min") < F.col("_v"))
-        skipped = F.coalesce(F.min(F.when(blocked, F.col("_j"))), F.lit(radix - 1))
-        q = j.groupBy("_q", "_v", "_cur").agg(skipped.alias("_c")) \
-            .select("_q", "_v", F.greatest(F.col("_cur") - F.col("_c") * F.lit(step), F.lit(0)).alias("_cur")) \
-            .checkpoint(eager=True)
-    names = seq.select(F.col("_pos").alias("_cur"), F.col(ident).alias(out))
-    found = q.filter(F.col("_cur") >= 1).join(names, "_cur", "inner").select("_q", out)
-    return seq.join(found, seq["_pos"] == found["_q"], "left").drop("_pos", "_q")
-
-
-def resolve_chain(nodes: DataFrame, node: str, parent: str, has_value: str, value: str,
-                  out: str, max_rounds: int = 64) -> DataFrame:
-    """(node, out): each node's own value, else its nearest ancestor's.
-
-    Nodes whose chain ends at a missing parent resolve to NULL.
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        node = part << RANGE_BITS
+        stack: list[tuple] = []  # rank, values, and the first event of the chain
+        schema = None
+
+        def rows(events: list[tuple], kept: list[pa.Array], numbers: pa.Array) -> pa.RecordBatch:
+            found = [pa.array([e[1][i] for e in events], schema.field(v).type) for i, v in enumerate(values)]
+            still_open = pa.array([e[2] if None in e[1] else None for e in events], pa.int64())
+            return pa.RecordBatch.from_arrays([*kept, pa.array([e[0] for e in events], pa.int64()), *found,
+                                               pa.array([part] * len(events), pa.int64()), numbers, still_open],
+                                              names=[*keep, rank, *values, "_part", "_node", "_open"])
+
+        for batch in batches:
+            schema, events = batch.schema, []
+            for place, *own in zip(batch.column(rank).to_pylist(), *(batch.column(v).to_pylist() for v in values)):
+                while stack and stack[-1][0] >= place:
+                    stack.pop()
+                if stack:
+                    own = [theirs if mine is None else mine for mine, theirs in zip(own, stack[-1][1])]
+                stack.append((place, own, stack[0][2] if stack else node + len(events)))
+                events.append(stack[-1])
+            yield rows(events, [batch.column(k) for k in keep], pa.array(range(node, node + len(events)), pa.int64()))
+            node += len(events)
+        if stack:
+            yield rows(stack, [pa.nulls(len(stack), schema.field(k).type) for k in keep], pa.nulls(len(stack), pa.int64()))
+
+    return walk
+
+
+def inherit_from_smaller(events: DataFrame, order: list[str], rank: str, values: list[str], keep: list[str], ranges: int | None = None) -> DataFrame:
+    """(keep..., values...): each event's own values, and where they are NULL those of the event it builds on.
+
+    That is the nearest earlier event in ``order`` whose ``rank``, a long, is smaller; it may have its
+    values from another one in turn.  What no event of the chain has stays NULL.  ``order`` must
+    order the events uniquely.  Without ``ranges``, Spark chooses how many there are by size.
     """
-    return resolve_chains(nodes, node, parent, {out: (has_value, value)}, max_rounds)
+    ensure_checkpoint_dir(events.sparkSession)
+    split = events.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order).select(*keep, rank, *values)
+    schema = StructType([StructField(f.name, f.dataType) for f in split.schema] + [StructField(c, LongType()) for c in ("_part", "_node", "_open")])
+    walked = split.mapInArrow(_walk(rank, keep, values), schema).checkpoint(eager=True)
+    found = walked.filter(F.col("_node").isNotNull())
+    openers = found.filter(F.col("_node") == F.col("_open"))
+    # the smallest rank of each range; one row for each
+    least = [tuple(r) for r in found.groupBy("_part").agg(F.min(rank)).collect()]
+    if len(least) < 2:
+        return found.select(*keep, *values)
+    ranks = events.sparkSession.createDataFrame([(sorted(least),)], "least array<struct<part: long, rank: long>>")
+    # each opener looks in the nearest earlier range that holds a smaller rank
+    before = F.filter("least", lambda x: (x["part"] < F.col("_part")) & (x["rank"] < F.col(rank)))
+    asking = openers.crossJoin(F.broadcast(ranks)).withColumn("_part", F.try_element_at(before, F.lit(-1))["part"]).drop("least")
+    ends = walked.filter(F.col("_node").isNull())
+    # an event of the same rank is no base, so it comes after
+    line = Window.partitionBy("_part").orderBy(F.col(rank), F.col("_node").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    base = F.last(F.when(F.col("_node").isNull(), F.struct(*values, "_open")), ignorenulls=True).over(line)
+    linked = (asking.filter(F.col("_part").isNotNull()).unionByName(ends).withColumn("_base", base).filter(F.col("_node").isNotNull())
+              .unionByName(asking.filter(F.col("_part").isNull()), allowMissingColumns=True))
+    nodes = linked.select("_node", F.col("_base._open").alias("_parent"), *[F.coalesce(v, F.col("_base")[v]).alias(v) for v in values])
+    nodes = nodes.withColumns({f"_has_{v}": F.col(v).isNotNull() for v in values})
+    handed = resolve_chains(nodes, "_node", "_parent", {f"_from_{v}": (f"_has_{v}", v) for v in values}).withColumnRenamed("_node", "_open")
+    return found.join(handed, "_open", "left").select(*keep, *[F.coalesce(v, f"_from_{v}").alias(v) for v in values])
 
 
 def resolve_chains(nodes: DataFrame, node: str, parent: str, values: dict[str, tuple[str, str]],
