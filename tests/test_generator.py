@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tillroll import schemas
-from tillroll.operators.sampling import sample_n, sample_per_group
+from tillroll.operators.sampling import sample_large_groups, sample_n, sample_per_group
 from tillroll.plans import config as C
 from tillroll.plans import generator as G
 from tillroll.plans import visits as V
@@ -76,6 +76,15 @@ def test_sampling_exact_sizes(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("n", [0, 1, 7, 60])
+def test_large_groups_draw_the_same_rows(spark, n):
+    df = spark.range(6000).selectExpr("id", "least(id % 40, 3) as g")
+    for rows in (df, df.filter("g > 9"), df.filter("g = 3 or id < 90")):
+        want = sample_per_group(rows, "g", n, 4, ["id"]).collect()
+        for spare in (6, 0):
+            assert sorted(sample_large_groups(rows, "g", n, 4, ["id"], spare=spare).collect()) == sorted(want)
+
+
 def test_generate_run(spark, warehouse_root):
     wh = Warehouse(spark, warehouse_root)
     tables = _tables(spark)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import uniform_key
 from tillroll.operators.ids import assign_ids, max_id
-from tillroll.operators.sampling import sample_n, sample_per_group, with_position
+from tillroll.operators.sampling import sample_large_groups, sample_n, sample_per_group, with_position
 from tillroll.storage import WRITER_WAIT
 
 POOL = "day_gen_visits"
@@ -141,7 +141,7 @@ def draw(pool: DataFrame, n: int | None, seed: int | str) -> DataFrame:
                            F.col("visits_line_size").alias("line_size"),
                            F.col("employers_id").alias("employer_id"),
                            F.col("shops_id").alias("shop_id")).filter(F.lit(False))
-    picked = sample_per_group(pool, "employers_id", n, seed, ["id"], purpose="draw")
+    picked = sample_large_groups(pool, "employers_id", n, seed, ["id"], purpose="draw")
     return picked.select(F.col("id").alias("pool_id"), F.col("product_id").cast("long").alias("product_id"),
                          F.col("date").alias("visit_date"),
                          F.col("visits_line_size").cast("double").alias("line_size"),
