@@ -77,6 +77,19 @@ def test_insert_then_delete_golden(spark, warehouse_root):
     assert bad.count() == 0 and V.current_visits(wh).count() == 2
 
 
+def test_a_delete_joins_the_stored_visits_once(spark, warehouse_root, monkeypatch):
+    """Joining visits with delete records shuffles them on large tables, so one join serves the report and the rewrite."""
+    joins, mark = [], V.mark_removals
+    monkeypatch.setattr(V, "mark_removals", lambda visits, records: joins.append(1) or mark(visits, records))
+    wh = Warehouse(spark, warehouse_root)
+    V.init_visits(wh, _visits(spark, [(1, 10, D(2023, 1, 1), 1.5, 7, 1), (2, 11, D(2023, 1, 2), 2.0, 7, 1), (3, 11, D(2023, 2, 2), 2.0, 7, 1)]))
+    gone = "{'product_id':10,'visit_date':'2023-01-01','line_size':1.5,'employer_id':7,'shop_id':1}"
+    none = "{'product_id':10,'visit_date':'2023-02-01','line_size':1.5,'employer_id':7,'shop_id':1}"
+    removed = V.delete_job(wh, _payloads(spark, [(4, "delete", f"[{gone},{none}]")]))
+    assert [(r.id, r.payload_id) for r in removed.collect()] == [(1, 4)] and len(joins) == 1
+    assert sorted(r.id for r in V.current_visits(wh).collect()) == [2, 3]
+
+
 def test_ordered_application_matches_sequential(spark):
     vis = {1: (10, D(2023, 1, 1), 1.5, 7, 1), 2: (10, D(2023, 1, 1), 1.5, 7, 1), 3: (11, D(2023, 1, 2), 2.0, 7, 1)}
     r1 = "{'product_id':10,'visit_date':'2023-01-01','line_size':1.5,'employer_id':7,'shop_id':1}"

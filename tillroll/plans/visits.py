@@ -188,7 +188,7 @@ VISITS = "visits"
 REJECTED = "rejected"
 ROWS = "rows"
 APPLIED = "applied"
-#: What stays of the partitions that a delete rewrites.
+#: The visits of the months that a delete names, with the payload that removes each.
 LEFT = "left"
 ROW_COLUMNS = ["id", *KEY, "payload_id", "record_no"]
 PARTITION = ["visit_month", "batch"]
@@ -238,6 +238,8 @@ def current_visits(wh) -> DataFrame:
 
 def _finish_change(wh, key: str) -> None:
     left = wh.read_append(VISITS, key, LEFT)
+    if left is not None and "removed_by" in left.columns:
+        left = _staying(left)
     if left is not None:
         wh.replace_partitions(VISITS, ROWS, left, PARTITION)
     wh.end(VISITS, key)
@@ -262,6 +264,7 @@ def batch_key(wh, key: str) -> str:
 def change_visits(wh, key: str, ledgers: dict[str, DataFrame], new: DataFrame | None = None, left: DataFrame | None = None) -> None:
     """Add ``new`` rows and put ``left`` in place of its partitions, together with the ledgers.
 
+    If ``left`` says by which payload rows are removed, only partitions that lose rows are replaced.
     The caller holds the lock.  A key that is done changes nothing.
     """
     key = batch_key(wh, key)
@@ -298,30 +301,39 @@ def _judged(classified: DataFrame) -> dict[str, DataFrame]:
             REJECTED: rejected.select("payload_id", "action", "status", "rows_in")}
 
 
-def _matched(wh, records: DataFrame) -> DataFrame:
-    """The table's visits that ``records`` delete, with their partitions and the first payload that does.
+def _marked(wh, records: DataFrame) -> DataFrame | None:
+    """The table's visits in the months that ``records`` delete from, with the first payload that removes each.
 
-    Records name exact dates, so only their months are read.
+    Records name exact dates, so only their months are read; None if there are none.
     """
     months = [r[0] for r in _delete_keys(records).select(month_start("visit_date")).distinct().collect()]
-    rows = stored_visits(wh).filter(F.col("visit_month").isin(months)) if months else stored_visits(wh).limit(0)
-    return mark_removals(rows, records).filter(F.col("removed_by").isNotNull()).select("id", *KEY, *PARTITION, "removed_by").checkpoint(eager=True)
+    if not months:
+        return None
+    rows = stored_visits(wh).filter(F.col("visit_month").isin(months))
+    return mark_removals(rows, records).select(*ROW_COLUMNS, *PARTITION, "removed_by")
 
 
-def _left(wh, matched: DataFrame, records: DataFrame) -> DataFrame | None:
-    """What stays of the partitions that hold ``matched`` visits; None if there are none.
+def _staying(marked: DataFrame) -> DataFrame | None:
+    """What stays of the partitions that lose visits; None if none does.
 
     Spark replaces only partitions that it writes, so each also gets one row without id, which is never read.
     """
-    touched = matched.select(*PARTITION).distinct()
-    months = [r[0] for r in touched.select("visit_month").distinct().collect()]
-    if not months:
+    removed = marked.filter(F.col("removed_by").isNotNull())
+    if removed.isEmpty():
         return None
-    rows = stored_visits(wh).filter(F.col("visit_month").isin(months)).join(touched, PARTITION, "left_semi")
-    kept = mark_removals(rows, records).filter(F.col("removed_by").isNull()).select(*ROW_COLUMNS, *PARTITION)
+    touched = F.broadcast(removed.select(*PARTITION).distinct())
+    kept = marked.filter(F.col("removed_by").isNull()).drop("removed_by").join(touched, PARTITION, "left_semi")
     return kept.unionByName(touched, allowMissingColumns=True)
 
 
+def _removed(wh, key: str) -> DataFrame:
+    """The visits that the change ``key`` took out, each with the first payload that did."""
+    marked = wh.read_append(VISITS, batch_key(wh, key), LEFT)
+    if marked is None:
+        marked = stored_visits(wh).withColumn("removed_by", F.lit(None).cast("long"))
+    return marked.filter(F.col("removed_by").isNotNull()).select("id", *KEY, F.col("removed_by").alias("payload_id"))
+
+
 def insert_job(wh, payloads: DataFrame) -> DataFrame:
     """Append the records of every new accepted write payload to the visits table.
 
@@ -342,15 +354,14 @@ def delete_job(wh, payloads: DataFrame) -> DataFrame:
 
     Only the months that lose visits are rewritten.
     Returns the removed visits with the first payload that removed each.
-    When nothing matches, only the ledger and the report grow.
+    When nothing matches, the stored months keep their files.
     """
     with writing_visits(wh):
         classified = classify_payloads(_new_payloads(wh, payloads, DELETE)).checkpoint(eager=True)
-        records = payload_records(classified)
-        matched = _matched(wh, records)
+        key = "d" + fingerprint(classified, "payload_id")
         if not classified.isEmpty():
-            change_visits(wh, "d" + fingerprint(classified, "payload_id"), _judged(classified), left=_left(wh, matched, records))
-        return matched.select("id", *KEY, F.col("removed_by").alias("payload_id"))
+            change_visits(wh, key, _judged(classified), left=_marked(wh, payload_records(classified)))
+        return _removed(wh, key)
 
 
 def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
@@ -361,12 +372,11 @@ def apply_job(wh, payloads: DataFrame) -> AppliedPayloads:
     with writing_visits(wh):
         classified = classify_payloads(_new_payloads(wh, payloads, None)).checkpoint(eager=True)
         applied = apply_classified(current_visits(wh), classified)
-        records = payload_records(classified)
-        matched = _matched(wh, records)
+        key = "a" + fingerprint(classified, "payload_id")
         if not classified.isEmpty():
-            change_visits(wh, "a" + fingerprint(classified, "payload_id"), _judged(classified),
-                          new=applied.written.filter(F.col("removed_by").isNull()), left=_left(wh, matched, records))
-        return AppliedPayloads(current_visits(wh), applied.written, matched.select("id", F.col("removed_by").alias("payload_id")), applied.status)
+            change_visits(wh, key, _judged(classified), new=applied.written.filter(F.col("removed_by").isNull()),
+                          left=_marked(wh, payload_records(classified)))
+        return AppliedPayloads(current_visits(wh), applied.written, _removed(wh, key).select("id", "payload_id"), applied.status)
 
 
 def month_partitions_job(wh, payloads: DataFrame) -> DataFrame:
