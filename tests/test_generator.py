@@ -130,3 +130,44 @@ def test_pool_fill_status_counts_checked_days(spark):
     assert got == {day: (2, False), day + dt.timedelta(days=1): (1, False), day - dt.timedelta(days=1): (0, True)}
     assert not G.needs_refill(pool, day)
     assert G.needs_refill(pool, day - dt.timedelta(days=1))
+
+
+def _never(*_):
+    raise AssertionError("all pool rows were made")
+
+
+def test_draws_make_no_pool_rows(spark, warehouse_root, monkeypatch):
+    """A pool kept as its factors is drawn from by id; batch and remaining pool are the rows that ``build_pool`` gives."""
+    wh = Warehouse(spark, warehouse_root)
+    tables = _tables(spark, n_emp=3, n_prod=50, n_shop=20)
+    G.reset_pool(wh, _entries())
+    G.fill_factors(wh, *G.plan_pool(tables, _entries(), 40, D, 7), "f1")
+    with monkeypatch.context() as patched:
+        patched.setattr(G, "expand_pool", _never)
+        batches = [r for run in ("r1", "r2") for r in G.draw_job(wh, 5, 1, run).collect()]
+    assert Counter(r.employer_id for r in batches) == {1: 10, 2: 10, 3: 10} and len({r.pool_id for r in batches}) == 30
+    rows = {r.id: r for r in G.build_pool(tables, _entries(), 40, D, 7).collect()}
+    assert len(rows) == 3 * 40 * 20
+    for b in batches:
+        r = rows.pop(b.pool_id)
+        assert (r.product_id, r.date, r.visits_line_size, r.employers_id, r.shops_id) == tuple(b)[1:]
+    assert {r.id: r for r in G.live_pool(wh).select(*G.build_pool(tables, _entries(), 40, D, 7).columns).collect()} == rows
+
+
+def test_factors_of_several_days_are_drawn_to_the_last_row(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    G.reset_pool(wh, _entries())
+    for k, n_emp in enumerate((2, 3)):
+        G.fill_factors(wh, *G.plan_pool(_tables(spark, n_emp), _entries(), 3, D + dt.timedelta(days=k), 7, G.last_pool_id(wh)), f"f{k}")
+    assert G.last_pool_id(wh) == 2 * 6 + 3 * 6
+    batches = [G.draw_job(wh, 5, 1, run).collect() for run in ("r1", "r2", "r3", "r4")]
+    assert [Counter(r.employer_id for r in b) for b in batches] == [{1: 5, 2: 5, 3: 5}, {1: 5, 2: 5, 3: 1}, {1: 2, 2: 2}, {}]
+    assert sorted(r.pool_id for b in batches for r in b) == list(range(1, 31))
+
+
+def test_every_combination_is_equally_likely(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    G.reset_pool(wh, _entries())
+    G.fill_factors(wh, *G.plan_pool(_tables(spark, n_emp=3000), _entries(), 3, D, 7), "f1")
+    drawn = Counter((r.product_id, r.shop_id) for r in G.draw_job(wh, 1, 1, "r1").collect())
+    assert len(drawn) == 6 and all(abs(n - 500) < 100 for n in drawn.values())  # five standard deviations
