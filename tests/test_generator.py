@@ -171,3 +171,16 @@ def test_every_combination_is_equally_likely(spark, warehouse_root):
     G.fill_factors(wh, *G.plan_pool(_tables(spark, n_emp=3000), _entries(), 3, D, 7), "f1")
     drawn = Counter((r.product_id, r.shop_id) for r in G.draw_job(wh, 1, 1, "r1").collect())
     assert len(drawn) == 6 and all(abs(n - 500) < 100 for n in drawn.values())  # five standard deviations
+
+
+def test_a_run_stores_its_pool_as_factors(spark, warehouse_root, monkeypatch):
+    """A second run on the day draws from the same pool; the next day gets a new one, and no run makes all rows."""
+    wh = Warehouse(spark, warehouse_root)
+    tables = _tables(spark, n_prod=40, n_shop=10)
+    V.init_visits(wh, tables["visits"])
+    log = spark.createDataFrame([(1, True, "a", "b", "c", "d", json.dumps(C.DEFAULT_SOURCE_TABLES), 30, 2, dt.datetime(2024, 1, 1))],
+                                schemas.DAY_GEN_VISITS_CONFIG)
+    monkeypatch.setattr(G, "expand_pool", _never)
+    for run, day in (("a", D), ("b", D), ("c", D + dt.timedelta(days=1))):
+        assert G.generate_job(wh, tables, log, day, run, 3).count() == 6
+    assert wh.read(G.POOL, G.RECIPES).count() == 2 and G.last_pool_id(wh) == 2 * 3 * 30 * 10
