@@ -184,3 +184,17 @@ def test_a_run_stores_its_pool_as_factors(spark, warehouse_root, monkeypatch):
     for run, day in (("a", D), ("b", D), ("c", D + dt.timedelta(days=1))):
         assert G.generate_job(wh, tables, log, day, run, 3).count() == 6
     assert wh.read(G.POOL, G.RECIPES).count() == 2 and G.last_pool_id(wh) == 2 * 3 * 30 * 10
+
+
+def test_live_days_count_the_live_pool(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    G.reset_pool(wh, _entries())
+    later = D + dt.timedelta(days=1)
+    G.fill_factors(wh, *G.plan_pool(_tables(spark), _entries(), 3, D, 7), "f1")
+    G.fill_pool(wh, G.build_pool(_tables(spark, n_emp=1), _entries(), 3, later, 7, G.last_pool_id(wh)), "f2")
+    for run in ("r1", "r2"):
+        G.draw_job(wh, 4, 1, run)
+        counted = {r.date: r.pool_rows for r in G.live_days(wh).collect()}
+        assert counted == Counter(r.date for r in G.live_pool(wh).collect())
+    status = G.pool_fill_status(G.live_days(wh), [D, later]).collect()
+    assert sum(r.pool_rows for r in status) == G.live_pool(wh).count() and all(r.refill == (r.pool_rows == 0) for r in status)
