@@ -3,6 +3,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tillroll import schemas
@@ -133,3 +134,16 @@ def test_duplicates_and_range(spark):
     assert [(r.copies, r.first_id) for r in d] == [(2, 1)]
     r = V.column_range(v).first()
     assert (r.lo, r.hi) == (2.0, 2.0)
+
+
+def test_only_visits_that_a_delete_may_name_are_joined(spark):
+    """Of 20,000 visits, few equal a delete record; a visit without a product or a day is never removed."""
+    visits = spark.range(20000).selectExpr("id", "nullif(id % 5000, 7) product_id", "if(id = 9, null, date_add(date'2023-01-01', int(id % 4))) visit_date",
+                                           "double(1.5) line_size", "id % 977 employer_id", "id % 10 shop_id")
+    named = visits.filter("id % 500 = 7 or id = 9").selectExpr("'delete' action", "id + 3 payload_id", *schemas.VISIT_FIELDS)
+    records = named.unionByName(named.withColumn("payload_id", F.col("payload_id") + 1))
+    told = V.tell_named(visits, records)
+    want = {i: i + 3 for i in range(7, 20000, 500) if i % 5000 != 7}
+    assert set(want) <= {r.id for r in told.filter("named").collect()} and told.filter("named").count() < 200
+    marked = V.mark_removals(visits, records).collect()
+    assert len(marked) == 20000 and {r.id: r.removed_by for r in marked if r.removed_by is not None} == want

@@ -26,7 +26,7 @@ import contextlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import month_start
@@ -42,6 +42,8 @@ KEY = VISIT_FIELDS
 # Width, in payload ids, of the buckets that split one record's payload events;
 # a (record, bucket) frame holds at most this many events.
 PAYLOAD_BUCKET = 4096
+# Slots that tell which of a day's visits a delete can name: 4 kB for each day, however many deletes there are.
+DAY_SLOTS = 1 << 15
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -86,15 +88,40 @@ def match_visits(visits: DataFrame, payloads: DataFrame) -> DataFrame:
     return visits.select("id", *KEY).join(keys, KEY, "inner").select("payload_id", "id")
 
 
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("product_id", "employer_id", "shop_id"), F.lit(DAY_SLOTS))
+
+
+def _named_slots(keys: DataFrame) -> DataFrame:
+    """For each day that ``keys`` name, the slots that their records fall into, as bits of an array of numbers."""
+    slots = keys.select("visit_date", _slot().alias("slot"))
+    words = slots.groupBy("visit_date", F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    days = words.groupBy("visit_date").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(DAY_SLOTS // 64 - 1).cast("long"))
+    return days.select("visit_date", F.transform(every, lambda w: F.coalesce(F.try_element_at("bits", w), F.lit(0).cast("long"))).alias("named"))
+
+
+def tell_named(visits: DataFrame, keys: DataFrame) -> DataFrame:
+    """Visits with ``named``: false only if none of ``keys`` equals the visit.
+
+    The slots are looked up in a broadcast table with one row a day, so no visit is shuffled.
+    """
+    slotted = visits.join(F.broadcast(_named_slots(keys)), "visit_date", "left")
+    bits = F.get("named", F.floor(_slot() / 64).cast("int"))
+    return slotted.withColumn("named", F.coalesce(F.getbit(bits, F.pmod(_slot(), F.lit(64)).cast("int")) == 1, F.lit(False)))
+
+
 def mark_removals(visits: DataFrame, records: DataFrame) -> DataFrame:
     """Visits with ``removed_by``: the first delete payload matching them, or NULL.
 
     The delete keys are reduced to one row per five-field key before the
-    join, so the visits side is never multiplied; when that side is small,
-    adaptive execution broadcasts it and visits are not shuffled at all.
+    join, so the visits side is never multiplied.  Only visits that a delete may name
+    are joined; most are not, and stay where they are.
     """
     keys = _delete_keys(records).groupBy(*KEY).agg(F.min("payload_id").alias("removed_by"))
-    return visits.join(keys, KEY, "left")
+    told = tell_named(visits, keys)
+    others = told.filter(~F.col("named")).drop("named").withColumn("removed_by", F.lit(None).cast("long"))
+    return told.filter("named").drop("named").join(keys, KEY, "left").unionByName(others)
 
 
 def _written_deaths(written: DataFrame, records: DataFrame) -> DataFrame:
