@@ -244,7 +244,7 @@ def init_visits(wh, visits: DataFrame, observed: Observation | None = None) -> N
     ``observed`` counts the rows as ``n`` while they are written.
     """
     # ranges of dates spread a large month over several tasks
-    rows = _stored(visits, "load").repartitionByRange("visit_date", "id")
+    rows = _stored(visits.repartitionByRange("visit_date", "id"), "load")
     if observed is not None:
         rows = rows.observe(observed, F.count(F.lit(1)).alias("n"))
     ledger = visits.sparkSession.createDataFrame([], "payload_id bigint, action string")
