@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.config import CONFIG, config_patch_job, init_config_log, validate_config_patches
-from tillroll.plans.lookup import revizion_lookup, validate_lookups
+from tillroll.plans.lookup import count_matches, validate_lookups
 from tillroll.plans.visits import apply_job, payload_counts, validate_visit_payloads
 from tillroll.plans.warehouse import BASE_TABLES, load_warehouse_job, refresh_marts_job
 
@@ -35,7 +35,7 @@ def serve_requests_job(wh, patches: DataFrame, payloads: DataFrame, lookups: Dat
     """
     versions = config_patch_job(wh, patches).groupBy("patch_id").agg(F.count(F.lit(1)).alias("rows"))
     changed = payload_counts(apply_job(wh, payloads)).select("payload_id", (F.col("rows_written") + F.col("rows_deleted")).alias("rows"))
-    found = revizion_lookup(wh.read("dm_revizion"), lookups).groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
+    found = count_matches(wh.read("dm_revizion"), lookups)
     return (_answers(F.lit(CONFIG_REQUEST), validate_config_patches(patches), "patch_id", versions)
             .unionByName(_answers(F.col("action"), validate_visit_payloads(payloads), "payload_id", changed))
             .unionByName(_answers(F.lit(LOOKUP_REQUEST), validate_lookups(lookups), "request_id", found)))
