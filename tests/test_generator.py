@@ -38,6 +38,27 @@ def test_pool_shape_and_range(spark):
     assert sorted(map(tuple, again)) == sorted(map(tuple, pool))
 
 
+def test_pool_rows_need_no_text(spark):
+    """Pools have billions of rows, so a row's line size comes from a hash of numbers; all sizes are equally likely."""
+    pool = G.build_pool(_tables(spark, n_emp=50, n_prod=40, n_shop=20, sizes=(1.0, 10.0)), _entries(), 40, D, 7)
+    plan = pool._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64(" in plan and not any(text in plan for text in ("md5(", "concat_ws(", "decimal("))
+    for column in ("employers_id", "product_id", "shops_id"):
+        groups = Counter((r[column], r.visits_line_size) for r in pool.collect())
+        rows = 40000 / (len(groups) / 10)
+        assert {size for _, size in groups} == set(range(1, 11))
+        assert all(abs(n - rows / 10) < 5 * (rows * 0.09) ** 0.5 for n in groups.values())  # five standard deviations
+
+
+def test_pool_rows_are_stored_densely(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    G.reset_pool(wh, _entries())
+    G.fill_pool(wh, G.build_pool(_tables(spark, n_emp=100, n_prod=50, n_shop=40, sizes=(1.0, 1.0)), _entries(), 50, D, 7), "f1")
+    pool = wh.read(G.POOL, G.ROWS)
+    stored = sum(f.length for f in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pool.inputFiles()).select("length").collect())
+    assert pool.count() == 200000 and stored < 200000
+
+
 def test_pool_failures(spark):
     with pytest.raises(G.GeneratorError):
         G.build_pool(_tables(spark, n_shop=0), _entries(), 3, D, 7)
